@@ -30,12 +30,13 @@ def ols_min_norm(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 def elastic_net(
-    x: np.ndarray, y: np.ndarray, alpha: float = 1.0, l1_ratio: float = 0.5, tol: float = 1e-10, max_iter: int = 100_000
+    x: np.ndarray, y: np.ndarray, alpha: float = 1.0, l1_ratio: float = 0.5, tol: float = 1e-10, max_iter: int = 200_000
 ) -> tuple[float, np.ndarray]:
     """Minimize RSS/(2n) + α·ρ·‖w‖₁ + α·(1−ρ)·‖w‖²/2 with an unpenalized intercept.
 
-    Cyclic coordinate descent on the centred Gram matrix; stops when the largest
-    coefficient change is below ``tol`` times the largest coefficient.
+    Accelerated proximal gradient (FISTA with adaptive restart) on the centred Gram
+    matrix. It stops when the optimality conditions hold to ``tol`` relative to the
+    largest correlation of a column with the label.
     """
     n, p = x.shape
     mx, my = x.mean(axis=0), y.mean()
@@ -43,20 +44,26 @@ def elastic_net(
     g = xc.T @ xc / n
     q = xc.T @ yc / n
     l1, l2 = alpha * l1_ratio, alpha * (1.0 - l1_ratio)
+    lip = float(np.linalg.eigvalsh(g)[-1]) + l2
+    if lip <= 0:
+        return float(my), np.zeros(p)
+    step = 1.0 / lip
+    scale = max(float(np.abs(q).max()), 1e-300)
     w = np.zeros(p)
-    diag = np.diag(g) + l2
-    for _ in range(max_iter):
-        biggest, delta = 0.0, 0.0
-        for j in range(p):
-            if diag[j] <= 0:
-                continue
-            rho = q[j] - g[j] @ w + g[j, j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / diag[j]
-            delta = max(delta, abs(new - w[j]))
-            w[j] = new
-            biggest = max(biggest, abs(new))
-        if delta <= tol * max(biggest, 1e-300) or delta == 0.0:
-            break
+    z, t = w.copy(), 1.0
+    for it in range(max_iter):
+        u = z - step * (g @ z - q + l2 * z)
+        new = np.sign(u) * np.maximum(np.abs(u) - step * l1, 0.0)
+        if (z - new) @ (new - w) > 0:
+            t = 1.0
+        t_next = (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0
+        z = new + ((t - 1.0) / t_next) * (new - w)
+        w, t = new, t_next
+        if it % 20 == 0:
+            grad = g @ w - q + l2 * w
+            viol = np.where(w != 0, np.abs(grad + l1 * np.sign(w)), np.maximum(np.abs(grad) - l1, 0.0))
+            if viol.max() <= tol * scale:
+                break
     return float(my - mx @ w), w
 
 

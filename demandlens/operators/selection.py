@@ -72,7 +72,7 @@ def _fold_bounds(n: int, k: int) -> list[tuple[int, int]]:
     return [] if t == 0 else [(n - (k - i) * t, n - (k - i) * t + t) for i in range(k)]
 
 
-_GRID_SCHEMA = T.StructType(
+_CV_SCHEMA = T.StructType(
     [
         T.StructField("market_id", T.LongType()),
         T.StructField("target", T.StringType()),
@@ -80,65 +80,94 @@ _GRID_SCHEMA = T.StructType(
         T.StructField("candidate", T.IntegerType()),
         T.StructField("params", T.StringType()),
         T.StructField("cv_mse", T.DoubleType()),
-        T.StructField("selected", T.BooleanType()),
+    ]
+)
+
+_REFIT_SCHEMA = T.StructType(
+    [
+        T.StructField("market_id", T.LongType()),
+        T.StructField("target", T.StringType()),
         T.StructField("holdout_rmse", T.DoubleType()),
         T.StructField("holdout_r2", T.DoubleType()),
     ]
 )
 
 
-def _searcher(grids: dict[str, dict[str, list]], n_splits: int):
+def _arrays(pdf: pd.DataFrame):
+    wide = pdf.pivot(index="date", columns="name", values="value").sort_index()
+    roles = pdf.groupby("date")["role"].first().reindex(wide.index).to_numpy()
+    names = sorted(c for c in wide.columns if c != LABEL)
+    return wide[names].to_numpy(dtype=float), wide[LABEL].to_numpy(dtype=float), roles
+
+
+def _score_candidate(n_splits: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        family = tuned_family(pdf["family"].iloc[0])
-        if family not in grids:
-            raise ValueError(f"no parameter grid for model family {family!r}")
-        wide = pdf.pivot(index="date", columns="name", values="value").sort_index()
-        roles = pdf.groupby("date")["role"].first().reindex(wide.index).to_numpy()
-        names = sorted(c for c in wide.columns if c != LABEL)
-        x, y = wide[names].to_numpy(dtype=float), wide[LABEL].to_numpy(dtype=float)
+        family, params = pdf["family"].iloc[0], json.loads(pdf["params"].iloc[0])
+        x, y, roles = _arrays(pdf)
         tr = roles == "train"
         xt, yt = x[tr], y[tr]
-        rows = []
-        for ci, params in enumerate(candidates(grids[family])):
-            errs = []
-            for a, b in _fold_bounds(yt.size, n_splits):
-                m = fit_model(family, xt[:a], yt[:a], {**DEFAULT_PARAMS[family], **params})
-                errs.append(float(np.mean((predict(m, xt[a:b]) - yt[a:b]) ** 2)))
-            rows.append([ci, json.dumps(params, sort_keys=True), float(np.mean(errs)) if errs else None])
-        out = pd.DataFrame(rows, columns=["candidate", "params", "cv_mse"])
-        ok = out["cv_mse"].notna()
-        out["selected"] = False
-        out["holdout_rmse"] = None
-        out["holdout_r2"] = None
-        if ok.any():
-            best = int(out.loc[ok, "cv_mse"].idxmin())
-            params = json.loads(out.loc[best, "params"])
-            m = fit_model(family, xt, yt, {**DEFAULT_PARAMS[family], **params})
-            te = roles == "test"
-            p, a = predict(m, x[te]), y[te]
-            out.loc[best, "selected"] = True
-            out.loc[best, "holdout_rmse"] = float(np.sqrt(np.mean((p - a) ** 2))) if a.size else None
-            from demandlens.operators.regression import r2_value
-
-            out.loc[best, "holdout_r2"] = r2_value(a, p)
-        out.insert(0, "family", family)
-        out.insert(0, "target", pdf["target"].iloc[0])
-        out.insert(0, "market_id", int(pdf["market_id"].iloc[0]))
-        return out
+        errs = []
+        for a, b in _fold_bounds(yt.size, n_splits):
+            m = fit_model(family, xt[:a], yt[:a], {**DEFAULT_PARAMS[family], **params})
+            errs.append(float(np.mean((predict(m, xt[a:b]) - yt[a:b]) ** 2)))
+        return pd.DataFrame(
+            [[int(pdf["market_id"].iloc[0]), pdf["target"].iloc[0], family, int(pdf["candidate"].iloc[0]),
+              pdf["params"].iloc[0], float(np.mean(errs)) if errs else None]],
+            columns=[f.name for f in _CV_SCHEMA.fields],
+        )
 
     return run
 
 
+def _refit(pdf: pd.DataFrame) -> pd.DataFrame:
+    from demandlens.operators.regression import r2_value
+
+    family, params = pdf["family"].iloc[0], json.loads(pdf["params"].iloc[0])
+    x, y, roles = _arrays(pdf)
+    tr, te = roles == "train", roles == "test"
+    m = fit_model(family, x[tr], y[tr], {**DEFAULT_PARAMS[family], **params})
+    p, a = predict(m, x[te]), y[te]
+    rmse = float(np.sqrt(np.mean((p - a) ** 2))) if a.size else None
+    return pd.DataFrame([[int(pdf["market_id"].iloc[0]), pdf["target"].iloc[0], rmse, r2_value(a, p)]],
+                        columns=[f.name for f in _REFIT_SCHEMA.fields])
+
+
+def candidate_table(spark, grids: dict[str, dict[str, list]]) -> DataFrame:
+    """One row per (family, candidate id, parameters as JSON); a small, fixed-size table."""
+    rows = [(fam, ci, json.dumps(c, sort_keys=True)) for fam, grid in grids.items() for ci, c in enumerate(candidates(grid))]
+    return spark.createDataFrame(rows, "family string, candidate int, params string")
+
+
 def grid_search(rows: DataFrame, best: DataFrame, grids: dict[str, dict[str, list]] | None = None, n_splits: int = 5) -> DataFrame:
     """Tune each design's best family over its grid on expanding folds of its train rows.
 
     ``rows`` is the design with its holdout split as ``role``; ``best`` is (market_id,
-    target, family). The candidate with the lowest mean fold MSE is refit on all train
-    rows and scored on the holdout. Columns are used unscaled.
+    target, family), a linear winner being tuned as an elastic net. Each (design,
+    candidate) is its own task, so a grid spreads over the cluster. The candidate with
+    the lowest mean fold MSE (ties to the lower id) is refit on all train rows and
+    scored on the holdout. Columns are used unscaled. An unknown family is an error.
     """
-    g = rows.join(best, ["market_id", "target"])
-    return g.select("market_id", "target", "family", "date", "role", "name", "value").groupBy("market_id", "target").applyInPandas(
-        _searcher(grids or DEFAULT_GRIDS, n_splits), _GRID_SCHEMA
+    grids = grids or DEFAULT_GRIDS
+    spark = rows.sparkSession
+    fam = F.when(F.col("family") == "ols", F.lit("elastic_net")).otherwise(F.col("family"))
+    best = best.select("market_id", "target", fam.alias("family"))
+    known = F.col("family").isin(list(grids))
+    best = best.filter(F.when(known, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("no parameter grid for model family "), F.col("family")))))
+    cands = F.broadcast(candidate_table(spark, grids))
+    jobs = best.join(cands, "family")
+    design = rows.select("market_id", "target", "date", "role", "name", "value")
+    scored = design.join(jobs, ["market_id", "target"]).groupBy("market_id", "target", "candidate").applyInPandas(
+        _score_candidate(n_splits), _CV_SCHEMA
+    )
+    w = Window.partitionBy("market_id", "target").orderBy(F.col("cv_mse").asc_nulls_last(), F.col("candidate").asc())
+    ranked = scored.withColumn("_r", F.row_number().over(w))
+    chosen = ranked.filter((F.col("_r") == 1) & F.col("cv_mse").isNotNull()).select("market_id", "target", "family", "params")
+    refit = design.join(chosen, ["market_id", "target"]).groupBy("market_id", "target").applyInPandas(_refit, _REFIT_SCHEMA)
+    return ranked.join(refit, ["market_id", "target"], "left").select(
+        "market_id", "target", "family", "candidate", "params", "cv_mse",
+        ((F.col("_r") == 1) & F.col("cv_mse").isNotNull()).alias("selected"),
+        F.when(F.col("_r") == 1, F.col("holdout_rmse")).alias("holdout_rmse"),
+        F.when(F.col("_r") == 1, F.col("holdout_r2")).alias("holdout_r2"),
     )
 
 
