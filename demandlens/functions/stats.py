@@ -22,7 +22,8 @@ def safe_corr(y: Column | str, x: Column | str, window: WindowSpec | None = None
     if window is not None:
         sxy, sxx, syy = sxy.over(window), sxx.over(window), syy.over(window)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    # least/greatest skip nulls, so clamp only a defined r.
+    return F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 
 
 def pair_count(y: Column | str, x: Column | str) -> Column:

@@ -60,8 +60,8 @@ def with_pct(rows: DataFrame, periods: int = 1, out: str = "pct") -> DataFrame:
 def prepare_panels(monthly: DataFrame, targets: DataFrame, target_names: DataFrame) -> DataFrame:
     """Align features and targets per market as levels and percent changes.
 
-    ``monthly``: the monthly panel (null ``market_id`` marks series shared by every
-    market). ``targets``: (market_id, target, date, value). ``target_names``: one
+    ``monthly``: the monthly panel (a series whose rows all have a null ``market_id``
+    is shared by every market). ``targets``: (market_id, target, date, value). ``target_names``: one
     ``target`` column naming every defined target, used for markets without demand.
 
     Order: grid, percent change, trim to the span both grids cover, then clear the
@@ -75,7 +75,11 @@ def prepare_panels(monthly: DataFrame, targets: DataFrame, target_names: DataFra
         F.col("market_id").alias("lk"), F.col("target").alias("series"), "date", F.col("value").alias("level")
     )
     own = feats.filter(F.col("lk").isNotNull())
-    shared = feats.filter(F.col("lk").isNull())
+    # Shared series have no owning market anywhere; null-market cells of a ticker that a
+    # market owns are delivery gaps, not a shared series.
+    owned = own.select("series").distinct()
+    shared = feats.filter(F.col("lk").isNull()).join(owned, "series", "left_anti")
+    feats = own.unionByName(shared)
 
     markets = own.select(F.col("lk").alias("market_id")).union(tgt.select(F.col("lk").alias("market_id"))).distinct()
     shared_series = shared.select(F.sort_array(F.collect_set("series"))).scalar()
