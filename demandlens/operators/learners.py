@@ -112,7 +112,7 @@ def grow_tree(
     p = x.shape[1]
     k = max(1, int(round(feature_fraction * p)))
     rows0 = np.flatnonzero(w > 0)
-    root = tree.add(float(np.average(y[rows0], weights=w[rows0])))
+    root = tree.add(float((w[rows0] * y[rows0]).sum() / w[rows0].sum()))
     stack = [(rows0, 0, root)]
     while stack:
         rows, depth, node = stack.pop()
@@ -120,7 +120,7 @@ def grow_tree(
         big_w, big_s = ww.sum(), (ww * yy).sum()
         if depth >= max_depth or rows.size < max(min_split, 2 * min_leaf):
             continue
-        if np.allclose(yy, yy[0]):
+        if yy.max() - yy.min() <= 1e-12 * max(abs(yy.max()), 1.0):
             continue
         feats = np.arange(p) if k >= p else np.sort(rng.choice(p, size=k, replace=False))
         xs = x[np.ix_(rows, feats)]
@@ -144,8 +144,9 @@ def grow_tree(
         thr = float((xsorted[i, j] + xsorted[i + 1, j]) / 2.0)
         go = x[rows, f] <= thr
         lrows, rrows = rows[go], rows[~go]
-        lval = float(np.average(y[lrows], weights=w[lrows]))
-        rval = float(np.average(y[rrows], weights=w[rrows]))
+        lw, rw_ = w[lrows], w[rrows]
+        lval = float((lw * y[lrows]).sum() / lw.sum())
+        rval = float((rw_ * y[rrows]).sum() / rw_.sum())
         li, ri = tree.add(lval), tree.add(rval)
         tree.feature[node], tree.threshold[node] = f, thr
         tree.left[node], tree.right[node], tree.gain[node] = li, ri, float(gain)
