@@ -30,40 +30,47 @@ def ols_min_norm(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 def elastic_net(
-    x: np.ndarray, y: np.ndarray, alpha: float = 1.0, l1_ratio: float = 0.5, tol: float = 1e-10, max_iter: int = 200_000
+    x: np.ndarray, y: np.ndarray, alpha: float = 1.0, l1_ratio: float = 0.5, tol: float = 1e-10, max_iter: int = 100_000
 ) -> tuple[float, np.ndarray]:
     """Minimize RSS/(2n) + α·ρ·‖w‖₁ + α·(1−ρ)·‖w‖²/2 with an unpenalized intercept.
 
     Accelerated proximal gradient (FISTA with adaptive restart) on the centred Gram
-    matrix. It stops when the optimality conditions hold to ``tol`` relative to the
-    largest correlation of a column with the label.
+    matrix, after rescaling each coefficient so the quadratic part has a unit diagonal;
+    the objective is unchanged, so the solution does not depend on column scales. It
+    stops when the optimality conditions hold to ``tol`` relative to the largest
+    scaled correlation of a column with the label.
     """
     n, p = x.shape
     mx, my = x.mean(axis=0), y.mean()
     xc, yc = x - mx, y - my
-    g = xc.T @ xc / n
-    q = xc.T @ yc / n
     l1, l2 = alpha * l1_ratio, alpha * (1.0 - l1_ratio)
-    lip = float(np.linalg.eigvalsh(g)[-1]) + l2
+    d = np.sqrt(np.einsum("ij,ij->j", xc, xc) / n + l2)
+    d = np.where(d > 0, d, 1.0)
+    xs = xc / d
+    h = xs.T @ xs / n + np.diag(l2 / d**2)
+    q = xs.T @ yc / n
+    thr = l1 / d
+    lip = float(np.linalg.eigvalsh(h)[-1])
     if lip <= 0:
         return float(my), np.zeros(p)
     step = 1.0 / lip
     scale = max(float(np.abs(q).max()), 1e-300)
-    w = np.zeros(p)
-    z, t = w.copy(), 1.0
+    v = np.zeros(p)
+    z, t = v.copy(), 1.0
     for it in range(max_iter):
-        u = z - step * (g @ z - q + l2 * z)
-        new = np.sign(u) * np.maximum(np.abs(u) - step * l1, 0.0)
-        if (z - new) @ (new - w) > 0:
+        u = z - step * (h @ z - q)
+        new = np.sign(u) * np.maximum(np.abs(u) - step * thr, 0.0)
+        if (z - new) @ (new - v) > 0:
             t = 1.0
         t_next = (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0
-        z = new + ((t - 1.0) / t_next) * (new - w)
-        w, t = new, t_next
+        z = new + ((t - 1.0) / t_next) * (new - v)
+        v, t = new, t_next
         if it % 20 == 0:
-            grad = g @ w - q + l2 * w
-            viol = np.where(w != 0, np.abs(grad + l1 * np.sign(w)), np.maximum(np.abs(grad) - l1, 0.0))
+            grad = h @ v - q
+            viol = np.where(v != 0, np.abs(grad + thr * np.sign(v)), np.maximum(np.abs(grad) - thr, 0.0))
             if viol.max() <= tol * scale:
                 break
+    w = v / d
     return float(my - mx @ w), w
 
 

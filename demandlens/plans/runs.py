@@ -1,9 +1,11 @@
 """End-to-end runs that write every stage and report as a table and can resume.
 
-A run folder lives under the checkpoint folder. Each stage writes its table and then
-a ``_SUCCESS`` marker (Spark's committer writes it last); a rerun with the same
+A run folder lives under the checkpoint folder, one per ``run_id`` (by default a hash
+of the input folder), shared by the three runs. Each stage writes its table and then
+a ``_SUCCESS`` marker (Spark's committer writes it last); a later run with the same
 ``run_id`` reads finished stages back instead of recomputing them, so a run stopped
-mid-way resumes at the first unfinished stage. Each function returns one row per
+mid-way resumes at the first unfinished stage and a full refresh reuses the stages an
+exploration or training run already wrote. Use a new ``run_id`` for changed inputs. Each function returns one row per
 stage or report: its name, whether it was computed or resumed, path and row count.
 """
 
@@ -39,7 +41,8 @@ class Run:
 
     def __init__(self, spark: SparkSession, name: str, run_id: str):
         self.spark = spark
-        self.base = f"{work_dir(spark)}/demandlens/runs/{name}/{run_id}"
+        self.name = name
+        self.base = f"{work_dir(spark)}/demandlens/runs/{run_id}"
         self.log: list[tuple[str, str, str, int]] = []
 
     def _done(self, path: str) -> bool:
