@@ -109,3 +109,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header CSV with a declared schema (dates and timestamps parsed by type)."""
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def catalog_from_nested(nested: DataFrame) -> DataFrame:
+    """Flatten a nested catalog to one row per series.
+
+    ``nested`` has a ``category`` column and a ``series`` column of
+    ``array<struct<series_name: string, series_id: string>>``, the shape in which
+    a user may keep a category → [(name, ticker)] mapping.
+    """
+    from pyspark.sql import functions as F
+
+    return nested.select("category", F.inline("series")).select("series_id", "series_name", "category")
