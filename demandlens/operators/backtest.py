@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.stats import r2_score
 from demandlens.operators.panels import FEATURE, TARGET
-from demandlens.operators.targets import small
+from demandlens.operators.targets import fits_broadcast
 
 INTERCEPT_NAME = "(blank)"
 
@@ -90,7 +90,8 @@ def backtest_rows(panels: DataFrame, names: DataFrame, terms: DataFrame) -> Data
         )
         .filter((F.col("_f") == 1) & (F.col("_t") == 1))
     )
-    terms = small(terms)
+    # The coefficient table is user-authored; it is broadcast only after its size is checked.
+    hint = F.broadcast if fits_broadcast(terms) else (lambda d: d)
     # One number from the fixed-size term table; window frame bounds must be literals.
     max_lag = int(terms.agg(F.max("lag")).first()[0] or 0)
     w = Window.partitionBy("market_id").orderBy("date")
@@ -108,7 +109,7 @@ def backtest_rows(panels: DataFrame, names: DataFrame, terms: DataFrame) -> Data
         "product", F.col("variable").alias("name"), "coef", "scale", "lag"
     )
     contrib = (
-        vals.join(F.broadcast(var_terms), "name")
+        vals.join(hint(var_terms), "name")
         .select(
             "market_id",
             "product",
@@ -127,9 +128,9 @@ def backtest_rows(panels: DataFrame, names: DataFrame, terms: DataFrame) -> Data
     )
     rows = (
         usable.join(actual, ["market_id", "date"])
-        .join(F.broadcast(icpt), "product")
+        .join(hint(icpt), "product")
         .withColumn("month", F.month("date"))
-        .join(F.broadcast(months), ["product", "month"], "left")
+        .join(hint(months), ["product", "month"], "left")
         .join(contrib, ["market_id", "product", "pos"], "left")
     )
     predicted = F.col("icpt") + F.coalesce("c", F.lit(0.0)) + F.coalesce("mcoef", F.lit(0.0))
@@ -232,7 +233,7 @@ def residual_density(rows: DataFrame, points: int = 200, by: str = "product") ->
         lambda j: F.exp(-F.pow((F.col("lo") + j * F.col("step") - F.col("residual")) / F.col("h"), 2) / 2),
     )
     dens = (
-        r.join(F.broadcast(stats), by)
+        r.join(stats, by)
         .select(by, "n", "h", "lo", "step", F.posexplode(kernel).alias("j", "k"))
         .groupBy(by, "j")
         .agg(F.sum("k").alias("k"), F.first("n").alias("n"), F.first("h").alias("h"), F.first("lo").alias("lo"), F.first("step").alias("step"))

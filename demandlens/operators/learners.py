@@ -113,10 +113,18 @@ def grow_tree(
     min_split: int = 2,
     feature_fraction: float = 1.0,
     rng: np.random.Generator | None = None,
+    order: np.ndarray | None = None,
 ) -> Tree:
-    """CART on squared error with sample weights; splits at midpoints of distinct values."""
+    """CART on squared error with sample weights; splits at midpoints of distinct values.
+
+    ``order`` is ``argsort(x, axis=0, kind="stable")``, shared by every tree grown on
+    the same ``x``; a large node reads its sorted rows from it instead of sorting.
+    """
     tree = Tree()
-    p = x.shape[1]
+    n, p = x.shape
+    if order is None:
+        order = np.argsort(x, axis=0, kind="stable")
+    wy = w * y
     k = max(1, int(round(feature_fraction * p)))
     rows0 = np.flatnonzero(w > 0)
     root = tree.add(float((w[rows0] * y[rows0]).sum() / w[rows0].sum()))
@@ -130,11 +138,18 @@ def grow_tree(
         if yy.max() - yy.min() <= 1e-12 * max(abs(yy.max()), 1.0):
             continue
         feats = np.arange(p) if k >= p else np.sort(rng.choice(p, size=k, replace=False))
-        xs = x[np.ix_(rows, feats)]
-        order = np.argsort(xs, axis=0, kind="stable")
-        xsorted = np.take_along_axis(xs, order, axis=0)
-        cw = np.cumsum(ww[order], axis=0)[:-1]
-        cs = np.cumsum((ww * yy)[order], axis=0)[:-1]
+        if rows.size * 8 >= n:
+            # Keep the node's rows from the shared order; rows are ascending, so ties
+            # keep the same order a stable sort of the node would give.
+            inside = np.zeros(n, dtype=bool)
+            inside[rows] = True
+            o = order[:, feats].T
+            idx = o[inside[o]].reshape(feats.size, rows.size).T
+        else:
+            idx = rows[np.argsort(x[np.ix_(rows, feats)], axis=0, kind="stable")]
+        xsorted = x[idx, feats[None, :]]
+        cw = np.cumsum(w[idx], axis=0)[:-1]
+        cs = np.cumsum(wy[idx], axis=0)[:-1]
         rw, rs = big_w - cw, big_s - cs
         with np.errstate(divide="ignore", invalid="ignore"):
             score = cs * cs / cw + rs * rs / rw
@@ -183,10 +198,11 @@ def random_forest(
     """Bootstrapped trees, averaged; unlimited depth by default."""
     rng = np.random.default_rng(seed)
     n = y.size
+    order = np.argsort(x, axis=0, kind="stable")
     trees = []
     for _ in range(n_trees):
         counts = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-        trees.append(grow_tree(x, y, counts, max_depth or 10_000, min_leaf, min_split, feature_fraction, rng))
+        trees.append(grow_tree(x, y, counts, max_depth or 10_000, min_leaf, min_split, feature_fraction, rng, order))
     return Ensemble(trees, average=True)
 
 
@@ -199,13 +215,14 @@ def gradient_boosting(
     n = y.size
     base = float(y.mean())
     fx = np.full(n, base)
+    order = np.argsort(x, axis=0, kind="stable")
     trees = []
     for _ in range(n_trees):
         w = np.ones(n)
         if subsample < 1.0:
             w = np.zeros(n)
             w[rng.choice(n, size=max(1, int(round(subsample * n))), replace=False)] = 1.0
-        t = grow_tree(x, y - fx, w, max_depth, min_leaf, min_split, feature_fraction, rng)
+        t = grow_tree(x, y - fx, w, max_depth, min_leaf, min_split, feature_fraction, rng, order)
         fx = fx + rate * t.predict(x)
         trees.append(t)
     return Ensemble(trees, base=base, rate=rate)

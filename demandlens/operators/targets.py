@@ -22,8 +22,12 @@ def small(df: DataFrame, max_rows: int = MAX_DEFINITION_ROWS) -> DataFrame:
     Used only for user-authored tables (definitions, coefficients, scenarios) whose row
     count does not grow with the data; a larger table is joined by shuffle instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_DEFINITION_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts no further than that)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def latest_releases(demand: DataFrame) -> DataFrame:
