@@ -126,6 +126,7 @@ def grow_tree(
         order = np.argsort(x, axis=0, kind="stable")
     wy = w * y
     k = max(1, int(round(feature_fraction * p)))
+    all_feats = np.arange(p)
     rows0 = np.flatnonzero(w > 0)
     root = tree.add(float((w[rows0] * y[rows0]).sum() / w[rows0].sum()))
     stack = [(rows0, 0, root)]
@@ -137,30 +138,41 @@ def grow_tree(
             continue
         if yy.max() - yy.min() <= 1e-12 * max(abs(yy.max()), 1.0):
             continue
-        feats = np.arange(p) if k >= p else np.sort(rng.choice(p, size=k, replace=False))
-        if rows.size * 8 >= n:
+        every = k >= p
+        feats = all_feats if every else np.sort(rng.choice(p, size=k, replace=False))
+        m = rows.size
+        if m * 8 >= n:
             # Keep the node's rows from the shared order; rows are ascending, so ties
             # keep the same order a stable sort of the node would give.
             inside = np.zeros(n, dtype=bool)
             inside[rows] = True
-            o = order[:, feats].T
-            idx = o[inside[o]].reshape(feats.size, rows.size).T
+            o = order.T if every else order[:, feats].T
+            idx = o[inside[o]].reshape(feats.size, m).T
         else:
-            idx = rows[np.argsort(x[np.ix_(rows, feats)], axis=0, kind="stable")]
+            xs = x[rows] if every else x[np.ix_(rows, feats)]
+            idx = rows[np.argsort(xs, axis=0, kind="stable")]
         xsorted = x[idx, feats[None, :]]
-        cw = np.cumsum(w[idx], axis=0)[:-1]
-        cs = np.cumsum(wy[idx], axis=0)[:-1]
+        # Split after sorted position i (0-based) puts i + 1 rows left; only
+        # lo <= i < hi leave min_leaf rows on both sides. Every node row has w > 0.
+        lo, hi = min_leaf - 1, m - min_leaf
+        cw = np.cumsum(w[idx], axis=0)[lo:hi]
+        cs = np.cumsum(wy[idx], axis=0)[lo:hi]
         rw, rs = big_w - cw, big_s - cs
         with np.errstate(divide="ignore", invalid="ignore"):
-            score = cs * cs / cw + rs * rs / rw
-        m = rows.size
-        pos = np.arange(1, m)[:, None]
-        ok = (xsorted[:-1] < xsorted[1:]) & (pos >= min_leaf) & (m - pos >= min_leaf) & (cw > 0) & (rw > 0)
-        score = np.where(ok, score, -np.inf)
+            score = cs * cs
+            score /= cw
+            rs *= rs
+            rs /= rw
+            score += rs
+        ok = xsorted[lo:hi] < xsorted[lo + 1 : hi + 1]
+        ok &= rw > 0
+        score[~ok] = -np.inf
         best = int(np.argmax(score))
         i, j = divmod(best, score.shape[1])
-        gain = score[i, j] - big_s * big_s / big_w
-        if not np.isfinite(score[i, j]) or gain <= 1e-12 * abs(big_s * big_s / big_w):
+        top = score[i, j]
+        i += lo
+        gain = top - big_s * big_s / big_w
+        if not np.isfinite(top) or gain <= 1e-12 * abs(big_s * big_s / big_w):
             continue
         f = int(feats[j])
         thr = float((xsorted[i, j] + xsorted[i + 1, j]) / 2.0)

@@ -96,3 +96,47 @@ def test_ensemble_lies_between_members(spark):
     span = p.filter("role = 'test'").groupBy("date").agg(F.min("prediction").alias("lo"), F.max("prediction").alias("hi")).toPandas()
     j = e.merge(span, on="date")
     assert (j.n_members == 4).all() and ((j.prediction >= j.lo - 1e-9) & (j.prediction <= j.hi + 1e-9)).all()
+
+
+def _brute_best_split(x, y, w, rows, min_leaf):
+    """Best weighted-SSE drop over every column and every midpoint, by enumeration."""
+    best = -np.inf
+    ws, s = w[rows].sum(), (w[rows] * y[rows]).sum()
+    for f in range(x.shape[1]):
+        vals = np.unique(x[rows, f])
+        for a, b in zip(vals[:-1], vals[1:]):
+            left = x[rows, f] <= (a + b) / 2.0
+            lr, rr = rows[left], rows[~left]
+            if lr.size < min_leaf or rr.size < min_leaf:
+                continue
+            lw, rw = w[lr].sum(), w[rr].sum()
+            ls, rs = (w[lr] * y[lr]).sum(), (w[rr] * y[rr]).sum()
+            best = max(best, ls * ls / lw + rs * rs / rw - s * s / ws)
+    return best
+
+
+@pytest.mark.parametrize("min_leaf", [1, 3])
+def test_every_tree_split_is_the_best_split(min_leaf):
+    from demandlens.operators.learners import grow_tree
+
+    rng = np.random.default_rng(7)
+    n = 40
+    x = rng.normal(size=(n, 5))
+    x[:, 1] = np.round(x[:, 1])  # repeated values: splits only between distinct values
+    x[:, 3] = 2.0  # a constant column never splits
+    y = x[:, 0] + np.round(rng.normal(size=n), 1)
+    w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)  # bootstrap counts, some zero
+    tree = grow_tree(x, y, w, max_depth=4, min_leaf=min_leaf)
+    rows_of = {0: np.flatnonzero(w > 0)}
+    for node in range(len(tree.value)):
+        rows = rows_of[node]
+        f = tree.feature[node]
+        if f < 0:
+            continue
+        assert f != 3
+        best = _brute_best_split(x, y, w, rows, min_leaf)
+        assert tree.gain[node] == pytest.approx(best, rel=1e-9, abs=1e-9)
+        go = x[rows, f] <= tree.threshold[node]
+        rows_of[tree.left[node]], rows_of[tree.right[node]] = rows[go], rows[~go]
+        assert go.sum() >= min_leaf and (~go).sum() >= min_leaf
+        assert tree.value[tree.left[node]] == pytest.approx(np.average(y[rows[go]], weights=w[rows[go]]))
