@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from demandlens.functions.stats import pair_count, safe_corr
 from demandlens.operators.ingest import UNKNOWN
 from demandlens.operators.panels import FEATURE, TARGET
+from demandlens.session import spread
 
 MODES = ("level", "pct")
 
@@ -155,34 +156,68 @@ def correlation_matrix(panels: DataFrame, shortlist: DataFrame) -> DataFrame:
     return members.groupBy("market_id").applyInPandas(_pairwise_matrix, _MATRIX_SCHEMA)
 
 
+_ROLLING_SCHEMA = T.StructType(
+    [
+        T.StructField("market_id", T.LongType()),
+        T.StructField("target", T.StringType()),
+        T.StructField("series", T.StringType()),
+        T.StructField("day", T.IntegerType()),
+        T.StructField("r", T.DoubleType()),
+    ]
+)
+
+
+def _rolling_r(window: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        order = np.argsort(pdf["day"].to_numpy(), kind="stable")
+        day = pdf["day"].to_numpy()[order]
+        y = pdf["t_level"].to_numpy(dtype=float)[order]
+        x = pdf["f_level"].to_numpy(dtype=float)[order]
+        r = np.full(y.size, np.nan)
+        if y.size >= window:
+            xs = np.lib.stride_tricks.sliding_window_view(x, window)
+            ys = np.lib.stride_tricks.sliding_window_view(y, window)
+            # A full window has every pair present; a constant side has max == min exactly.
+            ok = ~(np.isnan(xs).any(axis=1) | np.isnan(ys).any(axis=1))
+            ok &= (xs.max(axis=1) > xs.min(axis=1)) & (ys.max(axis=1) > ys.min(axis=1))
+            xc = xs[ok] - xs[ok].mean(axis=1, keepdims=True)
+            yc = ys[ok] - ys[ok].mean(axis=1, keepdims=True)
+            sxx, syy = np.einsum("ij,ij->i", xc, xc), np.einsum("ij,ij->i", yc, yc)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                rr = np.einsum("ij,ij->i", xc, yc) / np.sqrt(sxx * syy)
+            tail = r[window - 1 :]
+            tail[ok] = np.where(sxx * syy > 0, np.clip(rr, -1.0, 1.0), np.nan)
+        head = pdf.iloc[0]
+        return pd.DataFrame(
+            {"market_id": head["market_id"], "target": head["target"], "series": head["series"], "day": day, "r": r}
+        )
+
+    return run
+
+
 def rolling_correlation(panels: DataFrame, window: int = 72) -> DataFrame:
     """Trailing-window r of each feature with each target on the target's grid dates.
 
     r is null unless the window holds ``window`` dates, all with both values present,
     and neither side is constant in it.
+
+    One group is one (market, target, series) history, so a group holds at most the
+    months of the span whatever the data volume. Inside it every window is summed
+    directly (centred, two-pass), which is exact where Spark's sliding frames would
+    re-aggregate all ``window`` rows for each output row. Dates travel as day numbers.
     """
+    keys = ["market_id", "target", "series"]
     tg = _targets(panels).select("market_id", "target", "date", "t_level")
     fs = panels.filter(F.col("role") == FEATURE).select("market_id", "series").distinct()
     rows = tg.join(fs, "market_id").join(
         _features(panels).select("market_id", "series", "date", "f_level"), ["market_id", "series", "date"], "left"
     )
-    w = Window.partitionBy("market_id", "target", "series").orderBy("date").rowsBetween(-(window - 1), 0)
-    out = rows.select(
-        "market_id",
-        "target",
-        "series",
-        "date",
-        F.count(F.lit(1)).over(w).alias("_rows"),
-        pair_count("t_level", "f_level").over(w).alias("_pairs"),
-        safe_corr("t_level", "f_level", w).alias("_r"),
-    )
-    return out.select(
-        "market_id",
-        "target",
-        "series",
-        "date",
-        F.when((F.col("_rows") == window) & (F.col("_pairs") == window), F.col("_r")).alias("r"),
+    r = (
+        spread(rows.select(*keys, F.unix_date("date").alias("day"), "t_level", "f_level"), *keys)
+        .groupBy(*keys)
+        .applyInPandas(_rolling_r(window), _ROLLING_SCHEMA)
     )
+    return r.select(*keys, F.date_from_unix_date("day").alias("date"), "r")
 
 
 def correlation_stability(rolling: DataFrame, corr: DataFrame) -> DataFrame:

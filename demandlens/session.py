@@ -52,3 +52,18 @@ def materialize(df):
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df, *keys: str):
+    """Hash-partition ``df`` on ``keys`` into a fixed number of partitions.
+
+    For grouped pandas stages, whose cost is CPU per group rather than bytes:
+    adaptive execution sizes shuffle partitions by bytes and would merge a few
+    megabytes of small groups into one task. A repartition with an explicit count is
+    kept as is, and it already satisfies the grouping on the same keys, so the
+    grouped stage adds no second shuffle. The count is the session's shuffle
+    partitions, at least the cluster's default parallelism.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)

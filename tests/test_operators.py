@@ -183,6 +183,30 @@ def test_rolling_correlation_window(spark):
     assert got[:5] == [None] * 5 and round(got[5], 6) == 0.953821
 
 
+def test_rolling_correlation_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    n, w = 30, 6
+    dates = months(n)
+    y = rng.normal(size=n)
+    a = rng.normal(size=n)
+    a[[4, 17]] = np.nan  # gaps: every window holding them is undefined
+    b = np.full(n, 0.1)  # constant 0.1: its window mean does not round back to 0.1
+    b[20:] = rng.normal(size=n - 20)
+    c = y * 2.0 + 1.0  # exact linear copy: r is 1
+    rows = [(1, "target", "y", d, float(v), None) for d, v in zip(dates, y)]
+    for name, vals in (("a", a), ("b", b), ("c", c)):
+        rows += [(1, "feature", name, d, None if np.isnan(v) else float(v), None) for d, v in zip(dates, vals)]
+    got = {(r.series, r.date): r.r for r in C.rolling_correlation(_panel(spark, rows), w).collect()}
+    assert len(got) == 3 * n
+    for name, vals in (("a", a), ("b", b), ("c", c)):
+        for i, d in enumerate(dates):
+            xs, ys = vals[max(0, i - w + 1) : i + 1], y[max(0, i - w + 1) : i + 1]
+            if i < w - 1 or np.isnan(xs).any() or xs.max() == xs.min():
+                assert got[(name, d)] is None, (name, i)
+            else:
+                assert got[(name, d)] == pytest.approx(np.corrcoef(xs, ys)[0, 1], abs=1e-12), (name, i)
+
+
 def test_planted_lag_is_recovered(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=40)
