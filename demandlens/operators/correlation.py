@@ -153,7 +153,7 @@ def correlation_matrix(panels: DataFrame, shortlist: DataFrame) -> DataFrame:
     feats = panels.filter(F.col("role") == FEATURE).join(shortlist, ["market_id", "series"], "left_semi")
     tgts = panels.filter(F.col("role") == TARGET)
     members = feats.unionByName(tgts).select("market_id", F.col("series").alias("member"), "date", "level")
-    return members.groupBy("market_id").applyInPandas(_pairwise_matrix, _MATRIX_SCHEMA)
+    return spread(members, "market_id").groupBy("market_id").applyInPandas(_pairwise_matrix, _MATRIX_SCHEMA)
 
 
 _ROLLING_SCHEMA = T.StructType(

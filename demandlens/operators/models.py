@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from demandlens.operators import learners as L
 from demandlens.operators.design import LABEL
-from demandlens.session import scratch_path
+from demandlens.session import scratch_path, spread
 
 FAMILIES = ("ols", "elastic_net", "random_forest", "gbt", "sampled_gbt")
 
@@ -154,7 +154,9 @@ def fit_groups(
     """
     keys = ["market_id", "target"] + (["fold"] if by_fold else [])
     cols = keys + ["date", "role", "name", "value"]
-    return rows.select(*cols).groupBy(*keys).applyInPandas(_fitter(families, standardize, keep_models, by_fold), STORE_SCHEMA)
+    return spread(rows.select(*cols), *keys).groupBy(*keys).applyInPandas(
+        _fitter(families, standardize, keep_models, by_fold), STORE_SCHEMA
+    )
 
 
 def save_store(store: DataFrame, path: str | None = None) -> DataFrame:

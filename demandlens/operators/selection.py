@@ -15,6 +15,7 @@ from demandlens.operators import learners as L
 from demandlens.operators.backtest import regression_metrics
 from demandlens.operators.design import LABEL
 from demandlens.operators.models import DEFAULT_PARAMS, FAMILIES, fit_model, predict
+from demandlens.session import spread
 
 FAMILY_ORDER = {f: i for i, f in enumerate(FAMILIES)}
 
@@ -156,13 +157,16 @@ def grid_search(rows: DataFrame, best: DataFrame, grids: dict[str, dict[str, lis
     cands = F.broadcast(candidate_table(spark, grids))
     jobs = best.join(cands, "family")
     design = rows.select("market_id", "target", "date", "role", "name", "value")
-    scored = design.join(jobs, ["market_id", "target"]).groupBy("market_id", "target", "candidate").applyInPandas(
+    cand_keys = ["market_id", "target", "candidate"]
+    scored = spread(design.join(jobs, ["market_id", "target"]), *cand_keys).groupBy(*cand_keys).applyInPandas(
         _score_candidate(n_splits), _CV_SCHEMA
     )
     w = Window.partitionBy("market_id", "target").orderBy(F.col("cv_mse").asc_nulls_last(), F.col("candidate").asc())
     ranked = scored.withColumn("_r", F.row_number().over(w))
     chosen = ranked.filter((F.col("_r") == 1) & F.col("cv_mse").isNotNull()).select("market_id", "target", "family", "params")
-    refit = design.join(chosen, ["market_id", "target"]).groupBy("market_id", "target").applyInPandas(_refit, _REFIT_SCHEMA)
+    refit = spread(design.join(chosen, ["market_id", "target"]), "market_id", "target").groupBy("market_id", "target").applyInPandas(
+        _refit, _REFIT_SCHEMA
+    )
     return ranked.join(refit, ["market_id", "target"], "left").select(
         "market_id", "target", "family", "candidate", "params", "cv_mse",
         ((F.col("_r") == 1) & F.col("cv_mse").isNotNull()).alias("selected"),
