@@ -140,15 +140,16 @@ def cleaning_counts(
         F.first("series_id").alias("series_id"),
         F.first("obs_ts").alias("obs_ts"),
     )
-    keys = per_id.filter("usable").groupBy("series_id", "obs_ts").agg(F.count(F.lit(1)).alias("ids"))
+    # kept = distinct (series_id, obs_ts) among usable ids, in the same single aggregate.
+    kept_key = F.when(F.col("usable"), F.struct("series_id", "obs_ts"))
     by_id = per_id.agg(
         F.sum("n").alias("selected"),
         F.sum(F.col("n") - 1).alias("duplicate"),
         F.sum(F.when(~F.col("usable"), 1).otherwise(0)).alias("quarantined"),
         F.sum(F.when(F.col("usable"), 1).otherwise(0)).alias("usable_ids"),
+        F.count_distinct(kept_key).alias("kept"),
     )
-    by_key = keys.agg(F.count(F.lit(1)).alias("kept"))
-    return by_id.join(by_key, how="inner").select(
+    return by_id.select(
         F.col("selected").cast("long"),
         F.col("duplicate").cast("long"),
         F.col("quarantined").cast("long"),

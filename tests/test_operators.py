@@ -90,6 +90,25 @@ def test_corrections_copies_and_order(spark):
     assert (counts.duplicate, counts.quarantined, counts.superseded, counts.kept) == (1, 1, 1, 1)
 
 
+def test_cleaning_counts_match_brute_force_on_odd_rows(spark, data_dir):
+    import os
+
+    from demandlens.sources.tables import read_table
+
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "indicator_feed")
+    tagged = ingest.select_observations(raw).withColumn("usable", ingest.usable_label(F.col("frequency")))
+    pdf = tagged.select("obs_id", "series_id", "obs_ts", "usable").toPandas()
+    ids = pdf.drop_duplicates("obs_id")
+    usable = ids[ids["usable"]]
+    kept = len(usable.drop_duplicates(["series_id", "obs_ts"]))
+    got = ingest.cleaning_counts(raw).first()
+    assert got.selected == len(pdf)
+    assert got.duplicate == len(pdf) - len(ids)
+    assert got.quarantined == int((~ids["usable"]).sum())
+    assert got.kept == kept == ingest.current_observations(raw).count()
+    assert got.superseded == len(usable) - kept
+
+
 def test_targets_sum_definitions_and_fallback(spark):
     defs = spark.createDataFrame(
         [(1, "d", 1, "s1"), (2, "d", 1, "s2"), (3, "g", 1, "s3"), (4, "x", 1, "p"), (5, "x", 2, "f1")],
