@@ -66,3 +66,20 @@ def test_nested_catalog_flattens_back_to_the_table(spark, data_dir):
 def test_table_schemas_are_declared(spark, data_dir):
     cat = read_table(spark, os.path.join(data_dir, "sf0.001"), "series_catalog")
     assert cat.schema == SERIES_CATALOG
+
+
+def test_spread_keeps_one_shuffle_and_its_partition_count(spark):
+    import pandas as pd
+
+    from demandlens.session import spread
+
+    df = spark.range(200).select((F.col("id") % 7).alias("k"), F.col("id").cast("double").alias("v")).coalesce(1)
+    out = spread(df, "k").groupBy("k").applyInPandas(
+        lambda pdf: pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)]}), "k long, n long"
+    )
+    rows = {r.k: r.n for r in out.collect()}
+    assert rows == {k: len(range(k, 200, 7)) for k in range(7)}
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange") == 1 and "REPARTITION_BY_NUM" in final
+    want = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    assert out.rdd.getNumPartitions() == want
