@@ -15,6 +15,7 @@ Documents follow each other in the given order, within and across files.
 from __future__ import annotations
 
 import os
+import unicodedata
 import uuid
 import zlib
 from itertools import accumulate
@@ -31,43 +32,71 @@ from demandlens.llm.words import slices
 from demandlens.session import scratch_path
 
 ROWS_PER_BATCH = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
+_SIGNS = b".,;:!?&%$#*|()\"+-=/"  # ASCII signs that never join the letters before them
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space and letter case.
+    """Encodes texts word by word, for BPE tokenizers that drop white space and letter case.
 
     Such a tokenizer encodes each white-space separated word on its own, so the ids of
-    words seen before are reused. New words are encoded together, with a separator whose
-    id no other word can give.
+    words seen before are reused. It also splits letters from the signs that follow them,
+    so new words are learned without their trailing signs. New words of letters only are
+    encoded together by a copy of the tokenizer without normalising; each ends with the one
+    token that carries the end-of-word mark.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        mark = self.tokenizer.model.end_of_word_suffix
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
         self.known: dict[bytes, bytes] = {}
-        (self.separator,) = self._ids("0")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"0" not in w]
-        for w in words:
-            if b"0" in w:
-                self.known[w] = self._ids(w.decode()).tobytes()
-        for a in range(0, len(plain), 20_000):
-            part = plain[a : a + 20_000]
-            ids = self._ids(b" 0 ".join(part).decode())
-            ends = [*np.flatnonzero(ids == self.separator).tolist(), len(ids)]
-            raw, size, start = ids.tobytes(), self.dtype.itemsize, 0
-            for w, end in zip(part, ends, strict=True):
-                self.known[w] = raw[start * size : end * size]
-                start = end + 1
+
+    def _ids(self, text: str, tokenizer=None) -> np.ndarray:
+        return np.array((tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _learn(self, words: set[bytes]) -> None:
+        plain, other, signed = set(), set(), []
+        for word in words:
+            stem = word.rstrip(_SIGNS)
+            if stem.isalpha() and stem.islower():  # ASCII letters
+                plain.add(stem)
+            else:
+                text = stem.decode()
+                if not (text and text[-1].isalpha()):
+                    stem = word
+                if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                    plain.add(stem)
+                else:
+                    other.add(stem)
+            if len(stem) < len(word):
+                signed.append((word, stem))
+        known = self.known
+        other.update({word[len(stem) :] for word, stem in signed})
+        new = [word for word in plain if word not in known]
+        for a in range(0, len(new), 5000):
+            some = new[a : a + 5000]
+            ids = self._ids(b" ".join(some).decode(), self.letters)
+            ends = ((np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize).tolist()
+            raw = ids.tobytes()
+            known.update(zip(some, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        for word in other:
+            if word not in known:
+                known[word] = self._ids(word.decode()).tobytes()
+        for word, stem in signed:
+            known[word] = known[stem] + known[word[len(stem) :]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, packed; null counts as empty."""
@@ -83,7 +112,7 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         known = self.known
-        self._learn(list({w for words in split if words for w in words if w not in known}))
+        self._learn({w for words in split if words for w in words if w not in known})
         return [
             self._ids(text).tobytes() if words is None else b"".join(map(known.__getitem__, words))
             for text, words in zip(texts, split)
