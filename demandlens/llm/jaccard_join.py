@@ -30,6 +30,7 @@ from demandlens.llm.words import NOT_SPACE, mix, slices, word_hashes
 
 TILE = 2048  # documents that one tile should hold
 COMMON = 400_000  # widespread shingles put last in the global order; affects speed only
+LOCALLY_COMMON = 3  # holders among a few thousand documents that make a shingle widespread
 FILTER_BITS = 1 << 21
 
 
@@ -125,13 +126,23 @@ def _tiles(key: int, name: int, count: int) -> list[int]:
 
 def _widespread(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many documents hold, with rough counts, at most ``COMMON`` of them."""
+    def tally(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate([*sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
+        often = times >= LOCALLY_COMMON
+        return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
+
     def count(batches):
+        sets: dict[int, np.ndarray] = {}
+        size = 0
         for whole in batches:
-            for batch in slices(whole, "text", 16 << 20):
-                sets = [s for _, s in {set_name(s): s for s in shingle_sets(batch.column("text"), n)}.items()]
-                found, times = np.unique(np.concatenate(sets), return_counts=True)
-                often = times >= 6
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
+            for batch in slices(whole, "text"):
+                for s in shingle_sets(batch.column("text"), n):
+                    sets[set_name(s)] = s
+                    size += len(s)
+                if size > 4_000_000:
+                    yield tally(sets)
+                    sets, size = {}, 0
+        yield tally(sets)
 
     top = (
         docs.select("text").mapInArrow(count, "shingle long, times long")
@@ -203,12 +214,13 @@ def _neighbours(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) over set names that connect every pair which may reach the threshold."""
     spark = sets.sparkSession
     marked = sets.where("mark IS NOT NULL")
-    entries = marked.select(F.explode("keys").alias("tile"), "name")
-    shared = (
-        entries.withColumn("low", F.expr("min(name) OVER (PARTITION BY tile)"))
-        .withColumn("high", F.expr("max(name) OVER (PARTITION BY tile)"))
-        .where("low <> high").select("tile", "name")
-    )
+    entries = marked.select(F.explode("keys").alias("tile"), "name", "size")
+    # In a tile sorted by size, a set with any partner of fitting size has one next to it.
+    near = f"""
+      min(name) OVER (PARTITION BY tile) <> max(name) OVER (PARTITION BY tile) AND (
+        100 * lag(size) OVER (PARTITION BY tile ORDER BY size) >= {percent} * size OR
+        {percent} * lead(size) OVER (PARTITION BY tile ORDER BY size) <= 100 * size)"""
+    shared = entries.withColumn("near", F.expr(near)).where("near").select("tile", "name")
 
     def run(batches):
         def linked(own):
