@@ -73,7 +73,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                path = tuple(step for tag, step, _ in stack if tag not in INLINE_TAGS and tag not in TEXT_BLOCKS)
+                path = ("page", *(step for tag, step, _ in stack if tag not in INLINE_TAGS and tag not in TEXT_BLOCKS))
                 out.append((path, joined, linked))
             text.clear()
         linked = 0

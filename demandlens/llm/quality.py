@@ -149,8 +149,8 @@ def fit(labelled: DataFrame) -> QualityModel:
     labelled = keep(labelled.select("stats", "label").repartition(FIT_TASKS), "labelled")
     moments = _sums(labelled, lambda x, y: np.concatenate([[len(x)], x.sum(0), (x**2).sum(0)]))
     if not len(moments):
-        one = np.ones(1)
-        return QualityModel(0 * one, one, np.zeros((1, 1)), 0 * one, np.zeros(2), (np.array([0.0]), np.array([0.5])))
+        d = statistics(pa.array([""])).shape[1]
+        return QualityModel(np.zeros(d), np.ones(d), np.zeros((d, 1)), np.zeros(1), np.zeros(2), (np.zeros(1), np.full(1, 0.5)))
     d = (len(moments) - 1) // 2
     mean = moments[1 : d + 1] / moments[0]
     scale = np.sqrt(np.maximum(moments[d + 1 :] / moments[0] - mean**2, 1e-6))
