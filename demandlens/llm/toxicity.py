@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from demandlens.llm.store import keep, small_batches
 from demandlens.llm.words import LETTERS, hash_runs, slices, split, text_buffer
 
-SAMPLE = 2500  # training documents of each label
-LONGEST = 2000  # words of a training document; scoring has no such bound
+SAMPLE = 1500  # training documents of each label
+LONGEST = 1000  # words of a training document; scoring has no such bound
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
