@@ -113,22 +113,17 @@ def _pairwise_matrix(pdf: pd.DataFrame) -> pd.DataFrame:
     wide = wide.reindex(columns=names)
     x = wide.to_numpy(dtype=float)
     m = ~np.isnan(x)
-    x0 = np.where(m, x, 0.0)
-    mf = m.astype(float)
-    n = mf.T @ mf
-    sx = x0.T @ mf
-    sy = sx.T
-    sxx = (x0 * x0).T @ mf
-    syy = sxx.T
-    sxy = x0.T @ x0
-    with np.errstate(invalid="ignore", divide="ignore"):
-        cxy = sxy - sx * sy / n
-        cxx = sxx - sx * sx / n
-        cyy = syy - sy * sy / n
-        r = cxy / np.sqrt(cxx * cyy)
-    tol = 1e-12
-    bad = (n < 2) | (cxx <= tol * np.maximum(sxx, 1.0)) | (cyy <= tol * np.maximum(syy, 1.0))
-    r = np.where(bad, np.nan, np.clip(r, -1.0, 1.0))
+    n = m.T.astype(float) @ m
+    r = np.full(n.shape, np.nan)
+    for i in range(len(names)):
+        both = m[:, [i]] & m
+        mine, other = np.where(both, x[:, [i]], np.nan), np.where(both, x, np.nan)
+        use = n[i] > 1
+        use[use] = (np.nanmin(mine[:, use], 0) < np.nanmax(mine[:, use], 0)) & (np.nanmin(other[:, use], 0) < np.nanmax(other[:, use], 0))
+        # Centred and scaled over the dates of each pair, so neither offsets nor tiny values matter.
+        a, b = (v[:, use] - np.nanmean(v[:, use], 0) for v in (mine, other))
+        a, b = (v / np.nanmax(np.abs(v), 0) for v in (a, b))
+        r[i, use] = np.clip(np.nansum(a * b, 0) / np.sqrt(np.nansum(a * a, 0) * np.nansum(b * b, 0)), -1, 1)
     iu = np.triu_indices(len(names), k=1)
     out = pd.DataFrame(
         {

@@ -197,19 +197,13 @@ def feed_quality_report(feed: DataFrame, late_days: int = 30) -> DataFrame:
         F.sum(F.when(bad, 1).otherwise(0)).alias("bad_labels"),
         F.min("obs_ts").alias("first_ts"),
         F.max("obs_ts").alias("last_ts"),
+        F.count_distinct(F.when(hist, F.col("obs_ts"))).alias("hist_ts"),
     )
-    hist_ts = (
-        per_id.filter(hist)
-        .select("series_id", "obs_ts")
-        .distinct()
-        .groupBy("series_id")
-        .agg(F.count(F.lit(1)).alias("hist_ts"))
-    )
-    return per_series.join(hist_ts, "series_id", "left").select(
+    return per_series.select(
         "series_id",
         F.col("rows").cast("long"),
         (F.col("rows") - F.col("ids")).cast("long").alias("copies"),
-        (F.col("hist_ids") - F.coalesce(F.col("hist_ts"), F.lit(0))).cast("long").alias("corrections"),
+        (F.col("hist_ids") - F.col("hist_ts")).cast("long").alias("corrections"),
         F.col("late").cast("long"),
         F.col("null_values").cast("long"),
         F.col("bad_labels").cast("long"),

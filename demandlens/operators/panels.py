@@ -223,15 +223,23 @@ def select_mode(panels: DataFrame, mode: str) -> DataFrame:
     return panels.select("market_id", "role", "series", "date", F.col(mode).alias("value"))
 
 
+def column_name() -> F.Column:
+    """A series' column in a wide table, from ``series`` and ``series_name``.
+
+    An uncatalogued series goes by its ticker without the market code at the end, which is
+    the same in every market and differs within one.
+    """
+    known = F.col("series_name").isNotNull() & (F.col("series_name") != UNKNOWN)
+    return F.when(known, F.col("series_name")).otherwise(F.regexp_replace("series", r"\.[^.]*$", ""))
+
+
 def wide_panel(panels: DataFrame, names: DataFrame, columns: list[str], mode: str) -> DataFrame:
     """A wide table, one row per (market, date) and a column per series display name.
 
     ``columns`` are the display names to lay out (passing them avoids a discovery pass
-    and the pivot-value limit). Uncatalogued series keep their id as name.
+    and the pivot-value limit).
     """
-    long = select_mode(panels, mode).join(names, "series", "left").withColumn(
-        "name", F.coalesce("series_name", "series")
-    )
+    long = select_mode(panels, mode).join(names, "series", "left").withColumn("name", column_name())
     return (
         long.groupBy("market_id", "date")
         .pivot("name", columns)

@@ -172,7 +172,7 @@ def wide_feature_export(spark: SparkSession, root: str) -> DataFrame:
     names = i.names
     present = (
         i.panels.select("series").distinct().join(names, "series", "left")
-        .select(F.coalesce("series_name", "series").alias("n")).distinct().orderBy("n")
+        .select(P.column_name().alias("n")).distinct().orderBy("n")
     )
     columns = [r[0] for r in present.collect()]
     return P.wide_panel(i.panels, names, columns, "level").unionByName(P.wide_panel(i.panels, names, columns, "pct"))

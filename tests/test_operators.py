@@ -310,3 +310,33 @@ def test_residual_histogram_counts_all(spark):
     assert len(d) == 200 and all(r.density >= 0 for r in d)
     xs = sorted(r.x for r in d)
     assert xs[0] == 0.0 and math.isclose(xs[-1], 10.0)
+
+
+def test_correlation_matrix_agrees_with_numpy(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=30)
+    series = {
+        "a": base, "b": 1e9 + 100 * base, "c": 1e-7 * base, "flat": np.full(30, 0.1),
+        "gaps": np.where(np.arange(30) % 3 == 0, np.nan, rng.normal(size=30)),
+    }
+    dates = months(30)
+    rows = [(1, "feature", k, d, None if np.isnan(v) else float(v), None) for k, x in series.items() for d, v in zip(dates, x)]
+    panel = spark.createDataFrame(rows, "market_id long, role string, series string, date date, level double, pct double")
+    short = spark.createDataFrame([(1, k) for k in series], "market_id long, series string")
+    got = {(r.a, r.b): r.r for r in C.correlation_matrix(panel, short).collect()}
+    assert len(got) == 10
+    for (a, b), r in got.items():
+        use = ~(np.isnan(series[a]) | np.isnan(series[b]))
+        if "flat" in (a, b):
+            assert r is None
+        else:
+            assert r == pytest.approx(np.corrcoef(series[a][use], series[b][use])[0, 1], abs=1e-6)
+
+
+def test_uncatalogued_series_keep_their_own_columns(spark):
+    d = dt.date(2020, 1, 1)
+    rows = [(m, "feature", f"{c}.MK{m}", d, float(v), None) for m, c, v in [(1, "X", 1), (1, "Y", 2), (2, "X", 3)]]
+    panel = spark.createDataFrame(rows, "market_id long, role string, series string, date date, level double, pct double")
+    names = panel.select("series", F.lit("Unknown").alias("series_name"))
+    wide = {r.market_id: (r.X, r.Y) for r in panels.wide_panel(panel, names, ["X", "Y"], "level").collect()}
+    assert wide == {1: (1.0, 2.0), 2: (3.0, None)}
