@@ -238,7 +238,7 @@ def correlation_stability(rolling: DataFrame, corr: DataFrame) -> DataFrame:
 
 
 def correlation_evolution(rolling: DataFrame, top: DataFrame) -> DataFrame:
-    """Rolling r of the top and bottom series on dates where all of them have one.
+    """Rolling r of the top and bottom series; ``complete`` marks dates on which all have one.
 
     ``top`` is ``top_correlations`` (level mode) with the chosen k; a series on both
     sides is listed on both.
@@ -246,17 +246,11 @@ def correlation_evolution(rolling: DataFrame, top: DataFrame) -> DataFrame:
     chosen = top.filter(F.col("mode") == "level").select("market_id", "target", "side", "series")
     distinct = chosen.select("market_id", "target", "series").distinct()
     n_chosen = distinct.groupBy("market_id", "target").agg(F.count(F.lit(1)).alias("n"))
-    r = rolling.join(distinct, ["market_id", "target", "series"], "left_semi")
-    ok = (
-        r.groupBy("market_id", "target", "date")
-        .agg(F.count("r").alias("n_r"))
-        .join(n_chosen, ["market_id", "target"])
-        .filter(F.col("n_r") == F.col("n"))
-        .select("market_id", "target", "date")
-    )
-    kept = r.join(ok, ["market_id", "target", "date"], "left_semi")
-    return chosen.join(kept, ["market_id", "target", "series"]).select(
-        "market_id", "target", "side", "series", "date", "r"
+    r = rolling.filter(F.col("r").isNotNull()).join(distinct, ["market_id", "target", "series"], "left_semi")
+    on_date = F.count("r").over(Window.partitionBy("market_id", "target", "date"))
+    r = r.withColumn("n_r", on_date).join(n_chosen, ["market_id", "target"])
+    return chosen.join(r, ["market_id", "target", "series"]).select(
+        "market_id", "target", "side", "series", "date", "r", (F.col("n_r") == F.col("n")).alias("complete")
     )
 
 
@@ -323,7 +317,11 @@ def leading_indicators(xcorr: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def pair_fit(panels: DataFrame, lag: int = 0) -> DataFrame:
-    """Points, r, slope and intercept of target pct on feature pct ``lag`` rows earlier."""
+    """Points, r, slope and intercept of target pct on feature pct ``lag`` rows earlier.
+
+    All but the count are null with fewer than two points or a constant feature; r is also
+    null for a constant target, whose slope is 0.
+    """
     x = _lagged_features(panels, lag).filter(F.col("lag") == lag)
     y = _targets(panels).select("market_id", "target", "date", F.col("t_pct").alias("y")).filter(F.col("y").isNotNull())
     agg = x.join(y, ["market_id", "date"]).groupBy("market_id", "target", "series").agg(
@@ -333,20 +331,21 @@ def pair_fit(panels: DataFrame, lag: int = 0) -> DataFrame:
         F.regr_sxy("y", "x").alias("sxy"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
+        (F.min("x") < F.max("x")).alias("x_moves"),
+        (F.min("y") < F.max("y")).alias("y_moves"),
     )
     every = (
         panels.filter(F.col("role") == FEATURE).select("market_id", "series").distinct()
         .join(_targets(panels).select("market_id", "target").distinct(), "market_id")
     )
     out = every.join(agg, ["market_id", "target", "series"], "left")
-    enough = F.coalesce(F.col("n"), F.lit(0)) >= 2
-    slope = F.when(enough & (F.col("sxx") > 0), F.col("sxy") / F.col("sxx"))
+    slope = F.when(F.col("x_moves"), F.when(F.col("y_moves"), F.try_divide("sxy", "sxx")).otherwise(F.lit(0.0)))
     return out.select(
         "market_id",
         "target",
         "series",
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_points"),
-        F.when(enough, F.col("r")).alias("r"),
+        F.when(F.col("x_moves") & F.col("y_moves"), F.col("r")).alias("r"),
         slope.alias("slope"),
-        F.when(enough, F.col("my") - F.coalesce(slope * F.col("mx"), F.lit(0.0))).alias("intercept"),
+        (F.col("my") - slope * F.col("mx")).alias("intercept"),
     )

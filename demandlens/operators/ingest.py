@@ -149,6 +149,7 @@ def cleaning_counts(
         F.sum(F.when(F.col("usable"), 1).otherwise(0)).alias("usable_ids"),
         F.count_distinct(kept_key).alias("kept"),
     )
+    by_id = by_id.fillna(0)  # an empty feed has sums of null
     return by_id.select(
         F.col("selected").cast("long"),
         F.col("duplicate").cast("long"),

@@ -76,7 +76,10 @@ def elastic_net(
 
 @dataclass
 class Tree:
-    """Flat regression tree; a leaf has feature −1. ``gain`` is the weighted SSE drop."""
+    """Flat regression tree; a leaf has feature −1. ``gain`` is the weighted SSE drop.
+
+    ``size`` is the number of distinct training rows in a node.
+    """
 
     feature: list = field(default_factory=list)
     threshold: list = field(default_factory=list)
@@ -84,20 +87,29 @@ class Tree:
     right: list = field(default_factory=list)
     value: list = field(default_factory=list)
     gain: list = field(default_factory=list)
+    size: list = field(default_factory=list)
 
-    def add(self, value: float) -> int:
-        for a, v in ((self.feature, -1), (self.threshold, 0.0), (self.left, -1), (self.right, -1), (self.value, value), (self.gain, 0.0)):
+    def add(self, value: float, size: int) -> int:
+        for a, v in ((self.feature, -1), (self.threshold, 0.0), (self.left, -1), (self.right, -1), (self.value, value), (self.gain, 0.0), (self.size, size)):
             a.append(v)
         return len(self.value) - 1
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
+    def predict(self, x: np.ndarray, max_depth: int | None = None, min_split: int = 0) -> np.ndarray:
+        """The leaf values reached.
+
+        With limits, what a tree grown under them would give. That holds if every column was
+        tried at each split, as no split then depends on the limits.
+        """
         feat, thr = np.array(self.feature), np.array(self.threshold)
         left, right, val = np.array(self.left), np.array(self.right), np.array(self.value)
+        feat = np.where(np.array(self.size) >= min_split, feat, -1)
         node = np.zeros(x.shape[0], dtype=int)
+        depth = 0
         while True:
             inner = feat[node] >= 0
-            if not inner.any():
+            if depth == max_depth or not inner.any():
                 return val[node]
+            depth += 1
             rows = np.flatnonzero(inner)
             f = feat[node[rows]]
             go_left = x[rows, f] <= thr[node[rows]]
@@ -128,7 +140,7 @@ def grow_tree(
     k = max(1, int(round(feature_fraction * p)))
     all_feats = np.arange(p)
     rows0 = np.flatnonzero(w > 0)
-    root = tree.add(float((w[rows0] * y[rows0]).sum() / w[rows0].sum()))
+    root = tree.add(float((w[rows0] * y[rows0]).sum() / w[rows0].sum()), rows0.size)
     stack = [(rows0, 0, root)]
     while stack:
         rows, depth, node = stack.pop()
@@ -181,7 +193,7 @@ def grow_tree(
         lw, rw_ = w[lrows], w[rrows]
         lval = float((lw * y[lrows]).sum() / lw.sum())
         rval = float((rw_ * y[rrows]).sum() / rw_.sum())
-        li, ri = tree.add(lval), tree.add(rval)
+        li, ri = tree.add(lval, lrows.size), tree.add(rval, rrows.size)
         tree.feature[node], tree.threshold[node] = f, thr
         tree.left[node], tree.right[node], tree.gain[node] = li, ri, float(gain)
         stack.append((lrows, depth + 1, li))
@@ -199,8 +211,12 @@ class Ensemble:
     average: bool = False
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        s = np.sum([t.predict(x) for t in self.trees], axis=0)
-        return s / len(self.trees) if self.average else self.base + self.rate * s
+        return self.combine([t.predict(x) for t in self.trees])
+
+    def combine(self, outputs: list[np.ndarray]) -> np.ndarray:
+        """The prediction from the outputs of the first trees, or of all."""
+        s = np.sum(outputs, axis=0)
+        return s / len(outputs) if self.average else self.base + self.rate * s
 
 
 def random_forest(
@@ -239,16 +255,3 @@ def gradient_boosting(
         trees.append(t)
     return Ensemble(trees, base=base, rate=rate)
 
-
-def importances(model: Ensemble, p: int) -> np.ndarray:
-    """Impurity-based importances: per-tree gains normalized, averaged, renormalized."""
-    total = np.zeros(p)
-    for t in model.trees:
-        g = np.zeros(p)
-        for f, gain in zip(t.feature, t.gain):
-            if f >= 0:
-                g[f] += gain
-        if g.sum() > 0:
-            total += g / g.sum()
-    total /= max(len(model.trees), 1)
-    return total / total.sum() if total.sum() > 0 else total

@@ -17,6 +17,8 @@ and scenarios are Spark queries over saved models rather than refits.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -159,6 +161,17 @@ def fit_groups(
     )
 
 
+def fit_chosen(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Fit one model per design: ``chosen`` has its family and parameters (as JSON)."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        family, params = pdf["family"].iloc[0], json.loads(pdf["params"].iloc[0])
+        return _fitter([(family, family, params)], False, True, False)(pdf)
+
+    keys = ["market_id", "target"]
+    rows = rows.select(*keys, "date", "role", "name", "value").join(chosen, keys)
+    return spread(rows, *keys).groupBy(*keys).applyInPandas(run, STORE_SCHEMA)
+
+
 def save_store(store: DataFrame, path: str | None = None) -> DataFrame:
     """Write a model store (partitioned by kind) and read it back as the saved models."""
     spark = store.sparkSession

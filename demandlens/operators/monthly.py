@@ -46,9 +46,24 @@ def frequency_branch(freq: F.Column) -> F.Column:
     )
 
 
-def monthly_cells(obs: DataFrame) -> DataFrame:
+def _given_to_owners(cells: DataFrame) -> DataFrame:
+    """Null-market cells of a series that markets own, repeated for each of those markets.
+
+    A series without an owner keeps its null market.
+    """
+    owners = cells.filter(F.col("market_id").isNotNull()).groupBy("series_id").agg(F.collect_set("market_id").alias("_owners"))
+    nobody = F.array(F.lit(None).cast("long"))
+    missing = cells.filter(F.col("market_id").isNull()).join(owners, "series_id", "left")
+    missing = missing.withColumn("market_id", F.explode(F.coalesce("_owners", nobody))).drop("_owners")
+    return cells.filter(F.col("market_id").isNotNull()).unionByName(missing)
+
+
+def monthly_cells(obs: DataFrame, by_owner: bool = False) -> DataFrame:
     """Aggregate observations to (market_id, series_id, date, value) with a duplicate check.
 
+    With ``by_owner``, an observation without a market counts in each market that has others
+    of its series. It is handed over as a monthly sum, so raw rows never meet in that join.
+
     ``obs`` carries ``market_id, series_id, obs_ts, value, frequency``. A cell fed by two
     monthly or quarterly rows, or by both the averaged branch and another, fails the job
     with the cell's key in the message.
@@ -72,12 +87,17 @@ def monthly_cells(obs: DataFrame) -> DataFrame:
         "month",
         F.explode(offsets).alias("k"),
     ).withColumn("date", F.add_months("month", F.col("k")))
-    cells = spread.groupBy("market_id", "series_id", "date").agg(
-        F.avg(F.when(F.col("is_mean"), F.col("value"))).alias("mean_value"),
+    keys = ["market_id", "series_id", "date"]
+    cells = spread.groupBy(*keys).agg(
+        F.sum(F.when(F.col("is_mean"), F.col("value"))).alias("total"),
+        F.count(F.when(F.col("is_mean"), F.col("value"))).alias("n_values"),
         F.count(F.when(F.col("is_mean"), F.lit(1))).alias("n_mean"),
         F.count(F.when(~F.col("is_mean"), F.lit(1))).alias("n_single"),
         F.max(F.when(~F.col("is_mean"), F.col("value"))).alias("single_value"),
     )
+    if by_owner:
+        counts = [F.sum(c).alias(c) for c in ("total", "n_values", "n_mean", "n_single")]
+        cells = _given_to_owners(cells).groupBy(*keys).agg(*counts, F.max("single_value").alias("single_value"))
     conflict = (F.col("n_single") > 1) | ((F.col("n_single") >= 1) & (F.col("n_mean") >= 1))
     message = F.concat(
         F.lit("duplicate monthly cell: market_id="),
@@ -92,7 +112,7 @@ def monthly_cells(obs: DataFrame) -> DataFrame:
         "market_id",
         "series_id",
         "date",
-        F.when(F.col("n_single") == 1, F.col("single_value")).otherwise(F.col("mean_value")).alias("value"),
+        F.when(F.col("n_single") == 1, F.col("single_value")).otherwise(F.try_divide("total", "n_values")).alias("value"),
     )
 
 
@@ -101,10 +121,13 @@ def monthly_panel(
     catalog: DataFrame,
     start: str | dt.date | None = DEFAULT_START,
     end: str | dt.date | None = None,
+    by_owner: bool = False,
 ) -> DataFrame:
     """The monthly panel with catalog names; ``clean_obs`` is the current observations.
 
+    ``by_owner`` gives observations without a market to the markets that own their series.
+
     The catalog is joined after aggregation, on monthly rows rather than raw ones.
     """
     obs = filter_date_range(clean_obs.select("market_id", "series_id", "obs_ts", "value", "frequency"), start, end)
-    return attach_catalog(monthly_cells(obs), catalog).select(*PANEL_COLUMNS)
+    return attach_catalog(monthly_cells(obs, by_owner), catalog).select(*PANEL_COLUMNS)

@@ -60,13 +60,12 @@ def with_pct(rows: DataFrame, periods: int = 1, out: str = "pct") -> DataFrame:
 def prepare_panels(monthly: DataFrame, targets: DataFrame, target_names: DataFrame) -> DataFrame:
     """Align features and targets per market as levels and percent changes.
 
-    ``monthly``: the monthly panel (a series whose rows all have a null ``market_id``
-    is shared by every market). ``targets``: (market_id, target, date, value). ``target_names``: one
+    ``monthly``: the monthly panel made ``by_owner``, so that a null ``market_id`` marks a
+    series shared by every market. ``targets``: (market_id, target, date, value). ``target_names``: one
     ``target`` column naming every defined target, used for markets without demand.
 
-    Order: grid, percent change, trim to the span both grids cover, then clear the
-    percent values of dates where no feature has one. A market without targets keeps
-    all feature dates and gets null rows for every defined target.
+    Order: grid, percent change, trim to the span both grids cover. A market without
+    targets keeps all feature dates and gets null rows for every defined target.
     """
     feats = monthly.select(
         F.col("market_id").alias("lk"), F.col("series_id").alias("series"), "date", F.col("value").alias("level")
@@ -75,11 +74,7 @@ def prepare_panels(monthly: DataFrame, targets: DataFrame, target_names: DataFra
         F.col("market_id").alias("lk"), F.col("target").alias("series"), "date", F.col("value").alias("level")
     )
     own = feats.filter(F.col("lk").isNotNull())
-    # Shared series have no owning market anywhere; null-market cells of a ticker that a
-    # market owns are delivery gaps, not a shared series.
-    owned = own.select("series").distinct()
-    shared = feats.filter(F.col("lk").isNull()).join(owned, "series", "left_anti")
-    feats = own.unionByName(shared)
+    shared = feats.filter(F.col("lk").isNull())
 
     markets = own.select(F.col("lk").alias("market_id")).union(tgt.select(F.col("lk").alias("market_id"))).distinct()
     shared_series = shared.select(F.sort_array(F.collect_set("series"))).scalar()
@@ -115,15 +110,6 @@ def prepare_panels(monthly: DataFrame, targets: DataFrame, target_names: DataFra
     rows = frows.unionByName(trows).join(span, "market_id")
     rows = rows.filter(~F.col("has_targets") | F.col("date").between(F.col("lo"), F.col("hi")))
 
-    any_pct = (
-        rows.filter(F.col("role") == FEATURE)
-        .groupBy("market_id", "date")
-        .agg(F.max(F.col("pct").isNotNull()).alias("any_pct"))
-    )
-    rows = rows.join(any_pct, ["market_id", "date"], "left").withColumn(
-        "pct", F.when(~F.col("has_targets") | F.coalesce("any_pct", F.lit(False)), F.col("pct"))
-    )
-
     defined = target_names.select(F.sort_array(F.collect_set("target"))).scalar()
     placeholders = (
         span.filter(~F.col("has_targets"))
@@ -141,6 +127,12 @@ def prepare_panels(monthly: DataFrame, targets: DataFrame, target_names: DataFra
     return rows.select(*PANEL_COLUMNS).unionByName(placeholders)
 
 
+def percent_panel(panels: DataFrame) -> DataFrame:
+    """Percent changes alone, without the dates on which no series of the role has one."""
+    dates = panels.filter(F.col("pct").isNotNull()).select("market_id", "role", "date").distinct()
+    return panels.drop("level").join(dates, ["market_id", "role", "date"], "left_semi")
+
+
 def category_map(monthly: DataFrame) -> DataFrame:
     """One category per observed (market_id, series_id); catalog misses are 'Unknown'."""
     return monthly.groupBy("market_id", "series_id").agg(

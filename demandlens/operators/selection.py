@@ -9,13 +9,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from demandlens.operators import learners as L
 from demandlens.operators.backtest import regression_metrics
-from demandlens.operators.design import LABEL
-from demandlens.operators.models import DEFAULT_PARAMS, FAMILIES, fit_model, predict
-from demandlens.session import spread
+from demandlens.operators.design import LABEL, expanding_folds
+from demandlens.operators.models import DEFAULT_PARAMS, FAMILIES, fit_chosen, fit_model, predict, predictions, save_store
+from demandlens.session import materialize, spread
 
 FAMILY_ORDER = {f: i for i, f in enumerate(FAMILIES)}
 
@@ -68,69 +66,105 @@ def candidates(grid: dict[str, list]) -> list[dict]:
     return [dict(zip(keys, vals)) for vals in itertools.product(*(grid[k] for k in keys))]
 
 
-def _fold_bounds(n: int, k: int) -> list[tuple[int, int]]:
-    t = n // (k + 1)
-    return [] if t == 0 else [(n - (k - i) * t, n - (k - i) * t + t) for i in range(k)]
-
-
-_CV_SCHEMA = T.StructType(
-    [
-        T.StructField("market_id", T.LongType()),
-        T.StructField("target", T.StringType()),
-        T.StructField("family", T.StringType()),
-        T.StructField("candidate", T.IntegerType()),
-        T.StructField("params", T.StringType()),
-        T.StructField("cv_mse", T.DoubleType()),
-    ]
-)
-
-_REFIT_SCHEMA = T.StructType(
-    [
-        T.StructField("market_id", T.LongType()),
-        T.StructField("target", T.StringType()),
-        T.StructField("holdout_rmse", T.DoubleType()),
-        T.StructField("holdout_r2", T.DoubleType()),
-    ]
-)
-
-
-def _arrays(pdf: pd.DataFrame):
-    wide = pdf.pivot(index="date", columns="name", values="value").sort_index()
-    roles = pdf.groupby("date")["role"].first().reindex(wide.index).to_numpy()
-    names = sorted(c for c in wide.columns if c != LABEL)
-    return wide[names].to_numpy(dtype=float), wide[LABEL].to_numpy(dtype=float), roles
-
-
-def _score_candidate(n_splits: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        family, params = pdf["family"].iloc[0], json.loads(pdf["params"].iloc[0])
-        x, y, roles = _arrays(pdf)
-        tr = roles == "train"
-        xt, yt = x[tr], y[tr]
-        errs = []
-        for a, b in _fold_bounds(yt.size, n_splits):
-            m = fit_model(family, xt[:a], yt[:a], {**DEFAULT_PARAMS[family], **params})
-            errs.append(float(np.mean((predict(m, xt[a:b]) - yt[a:b]) ** 2)))
-        return pd.DataFrame(
-            [[int(pdf["market_id"].iloc[0]), pdf["target"].iloc[0], family, int(pdf["candidate"].iloc[0]),
-              pdf["params"].iloc[0], float(np.mean(errs)) if errs else None]],
-            columns=[f.name for f in _CV_SCHEMA.fields],
-        )
-
-    return run
-
-
-def _refit(pdf: pd.DataFrame) -> pd.DataFrame:
-    from demandlens.operators.regression import r2_value
-
-    family, params = pdf["family"].iloc[0], json.loads(pdf["params"].iloc[0])
-    x, y, roles = _arrays(pdf)
-    tr, te = roles == "train", roles == "test"
-    m = fit_model(family, x[tr], y[tr], {**DEFAULT_PARAMS[family], **params})
-    p, a = predict(m, x[te]), y[te]
-    rmse = float(np.sqrt(np.mean((p - a) ** 2))) if a.size else None
-    return pd.DataFrame([[int(pdf["market_id"].iloc[0]), pdf["target"].iloc[0], rmse, r2_value(a, p)]],
-                        columns=[f.name for f in _REFIT_SCHEMA.fields])
+def shared_fits(family: str, grid: dict[str, list]) -> list[list[tuple[int, dict]]]:
+    """The grid's (candidate id, parameters), grouped by what one fit can answer.
+
+    With one seed, a smaller ensemble is the start of a larger one. A forest that tries
+    every column at each split also holds all its shallower trees.
+    """
+    free = {"n_trees"} if "n_trees" in DEFAULT_PARAMS[family] else set()
+    if family == "random_forest" and set(grid.get("feature_fraction", [1.0])) == {1.0}:
+        free |= {"max_depth", "min_split"}
+    fits: dict[str, list[tuple[int, dict]]] = {}
+    for i, params in enumerate(candidates(grid)):
+        fits.setdefault(json.dumps({k: v for k, v in params.items() if k not in free}), []).append((i, params))
+    return list(fits.values())
+
+
+def candidate_predictions(family: str, params: list[dict], x: np.ndarray, y: np.ndarray, x_new: np.ndarray) -> list[np.ndarray]:
+    """Predictions for ``x_new`` of candidates that ``shared_fits`` put together, from one fit."""
+    whole = [{**DEFAULT_PARAMS[family], **p} for p in params]
+    if "n_trees" not in whole[0]:
+        return [predict(fit_model(family, x, y, p), x_new) for p in whole]
+    loosest = {**whole[0], "n_trees": max(p["n_trees"] for p in whole)}
+    limited = family == "random_forest" and loosest["feature_fraction"] == 1.0
+    if limited:
+        depths = [p["max_depth"] for p in whole]
+        loosest |= {"max_depth": None if None in depths else max(depths), "min_split": min(p["min_split"] for p in whole)}
+    model = fit_model(family, x, y, loosest)
+    outputs: dict[tuple, list[np.ndarray]] = {}
+    found = []
+    for p in whole:
+        limits = (p["max_depth"], p["min_split"]) if limited else ()
+        if limits not in outputs:
+            outputs[limits] = [t.predict(x_new, *limits) for t in model.trees]
+        found.append(model.combine(outputs[limits][: p["n_trees"]]))
+    return found
+
+
+def _fold_errors(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Mean squared test error of each candidate of one shared fit on one fold."""
+    pdf = pdf.sort_values("date")
+    family, group = pdf["family"].iloc[0], json.loads(pdf["candidates"].iloc[0])
+    x, y, train = np.stack(pdf["x"].to_numpy()), pdf["label"].to_numpy(), (pdf["role"] == "train").to_numpy()
+    predicted = candidate_predictions(family, [p for _, p in group], x[train], y[train], x[~train])
+    return pd.DataFrame({
+        "market_id": pdf["market_id"].iloc[0], "target": pdf["target"].iloc[0], "fold": pdf["fold"].iloc[0],
+        "candidate": [i for i, _ in group], "mse": [float(np.mean((p - y[~train]) ** 2)) for p in predicted],
+    })
+
+
+def score_grid(rows: DataFrame, best: DataFrame, grids: dict[str, dict[str, list]] | None = None, n_splits: int = 5) -> DataFrame:
+    """Mean error of every candidate of each design's family over folds of its train rows.
+
+    Returns market_id, target, family, candidate, params, cv_mse and selected (the lowest
+    error, ties to the lower id). A design too short for folds has null errors and none
+    selected. Each (design, shared fit, fold) is a group of its own, so a grid spreads over
+    the cluster. Store the result before using it twice.
+    """
+    grids = grids or DEFAULT_GRIDS
+    spark, keys = rows.sparkSession, ["market_id", "target"]
+    family = F.when(F.col("family") == "ols", F.lit("elastic_net")).otherwise(F.col("family"))
+    best = best.select(*keys, family.alias("family"))
+    known = F.col("family").isin(list(grids))
+    best = best.filter(F.when(known, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("no parameter grid for model family "), F.col("family")))))
+    fits = spark.createDataFrame(
+        [(f, i, json.dumps(group)) for f, grid in grids.items() for i, group in enumerate(shared_fits(f, grid))],
+        "family string, fit int, candidates string",
+    )
+    column = F.when(F.col("name") != LABEL, F.struct("name", "value"))
+    dense = rows.filter(F.col("role") == "train").groupBy(*keys, "date").agg(
+        F.max(F.when(F.col("name") == LABEL, F.col("value"))).alias("label"),
+        F.transform(F.sort_array(F.collect_list(column)), lambda c: c["value"]).alias("x"),
+    )
+    folds = dense.join(expanding_folds(dense.select(*keys, "date"), n_splits), [*keys, "date"])
+    jobs = folds.join(best, keys).join(F.broadcast(fits), "family")
+    groups = [*keys, "fold", "fit"]
+    errors = spread(jobs, *groups).groupBy(*groups).applyInPandas(
+        _fold_errors, "market_id long, target string, fold int, candidate int, mse double"
+    )
+    # Summed in the order of the folds, so that equal candidates tie exactly.
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("fold", "mse"))), lambda e: e["mse"])
+    mean = F.aggregate(in_order, F.lit(0.0), lambda a, e: a + e) / F.count("*")
+    errors = errors.groupBy(*keys, "candidate").agg(mean.alias("cv_mse"))
+    scored = best.join(F.broadcast(candidate_table(spark, grids)), "family").join(errors, [*keys, "candidate"], "left")
+    w = Window.partitionBy(*keys).orderBy(F.col("cv_mse").asc_nulls_last(), F.col("candidate").asc())
+    first = (F.row_number().over(w) == 1) & F.col("cv_mse").isNotNull()
+    return scored.select(*keys, "family", "candidate", "params", "cv_mse", first.alias("selected"))
+
+
+def fit_selected(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """A model store with each design's selected candidate, fitted on all its train rows."""
+    return fit_chosen(rows, scores.filter("selected").select("market_id", "target", "family", "params"))
+
+
+def with_holdout(scores: DataFrame, tuned: DataFrame) -> DataFrame:
+    """``scores`` with the holdout error of the selected candidates, from their stored models."""
+    test = predictions(tuned).filter(F.col("role") == "test")
+    m = regression_metrics(test, ["market_id", "target"], "label", "prediction").select(
+        "market_id", "target", F.lit(True).alias("selected"), F.col("rmse").alias("holdout_rmse"), F.col("r2").alias("holdout_r2")
+    )
+    return scores.join(m, ["market_id", "target", "selected"], "left").select(*scores.columns, "holdout_rmse", "holdout_r2")
 
 
 def candidate_table(spark, grids: dict[str, dict[str, list]]) -> DataFrame:
@@ -143,36 +177,19 @@ def grid_search(rows: DataFrame, best: DataFrame, grids: dict[str, dict[str, lis
     """Tune each design's best family over its grid on expanding folds of its train rows.
 
     ``rows`` is the design with its holdout split as ``role``; ``best`` is (market_id,
-    target, family), a linear winner being tuned as an elastic net. Each (design,
-    candidate) is its own task, so a grid spreads over the cluster. The candidate with
-    the lowest mean fold MSE (ties to the lower id) is refit on all train rows and
-    scored on the holdout. Columns are used unscaled. An unknown family is an error.
+    target, family), a linear winner being tuned as an elastic net. The selected candidate
+    is refit on all train rows and scored on the holdout. Columns are used unscaled. An
+    unknown family is an error.
     """
-    grids = grids or DEFAULT_GRIDS
-    spark = rows.sparkSession
-    fam = F.when(F.col("family") == "ols", F.lit("elastic_net")).otherwise(F.col("family"))
-    best = best.select("market_id", "target", fam.alias("family"))
-    known = F.col("family").isin(list(grids))
-    best = best.filter(F.when(known, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("no parameter grid for model family "), F.col("family")))))
-    cands = F.broadcast(candidate_table(spark, grids))
-    jobs = best.join(cands, "family")
-    design = rows.select("market_id", "target", "date", "role", "name", "value")
-    cand_keys = ["market_id", "target", "candidate"]
-    scored = spread(design.join(jobs, ["market_id", "target"]), *cand_keys).groupBy(*cand_keys).applyInPandas(
-        _score_candidate(n_splits), _CV_SCHEMA
-    )
-    w = Window.partitionBy("market_id", "target").orderBy(F.col("cv_mse").asc_nulls_last(), F.col("candidate").asc())
-    ranked = scored.withColumn("_r", F.row_number().over(w))
-    chosen = ranked.filter((F.col("_r") == 1) & F.col("cv_mse").isNotNull()).select("market_id", "target", "family", "params")
-    refit = spread(design.join(chosen, ["market_id", "target"]), "market_id", "target").groupBy("market_id", "target").applyInPandas(
-        _refit, _REFIT_SCHEMA
-    )
-    return ranked.join(refit, ["market_id", "target"], "left").select(
-        "market_id", "target", "family", "candidate", "params", "cv_mse",
-        ((F.col("_r") == 1) & F.col("cv_mse").isNotNull()).alias("selected"),
-        F.when(F.col("_r") == 1, F.col("holdout_rmse")).alias("holdout_rmse"),
-        F.when(F.col("_r") == 1, F.col("holdout_r2")).alias("holdout_r2"),
-    )
+    scores = materialize(score_grid(rows, best, grids, n_splits))
+    return with_holdout(scores, save_store(fit_selected(rows, scores)))
+
+
+def with_tuned(preds: DataFrame, tuned: DataFrame) -> DataFrame:
+    """Members' predictions, with those of each design's tuned family from its tuned model."""
+    own = predictions(tuned)
+    replaced = own.select("market_id", "target", "model").distinct()
+    return preds.join(replaced, ["market_id", "target", "model"], "left_anti").unionByName(own)
 
 
 def ensemble(preds: DataFrame, members: list[str]) -> DataFrame:
@@ -199,7 +216,8 @@ def prediction_calendar(preds: DataFrame, start: str | None = None) -> DataFrame
     span = preds.groupBy("market_id", "target", "model").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     lo = F.col("lo") if start is None else F.to_date(F.lit(start))
     cal = span.select(
-        "market_id", "target", "model", F.explode(F.sequence(lo, F.col("hi"), F.expr("INTERVAL 1 MONTH"))).alias("date")
+        "market_id", "target", "model",
+        F.explode(F.when(lo <= F.col("hi"), F.sequence(lo, F.greatest(lo, F.col("hi")), F.expr("INTERVAL 1 MONTH")))).alias("date"),
     )
     p = preds.select("market_id", "target", "model", "date", F.col("role").alias("split"), "prediction")
     return cal.join(p, ["market_id", "target", "model", "date"], "left").select(

@@ -92,9 +92,3 @@ def target_definition_usage(targets: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.sum(F.when(F.col("value") == 0, 1).otherwise(0)).cast("long").alias("n_zero"),
     )
-
-
-def targets_with_fallback(primary: DataFrame, fallback: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``primary``, plus ``fallback`` rows for keys the primary lacks entirely."""
-    missing = fallback.join(primary.select(*keys).distinct(), keys, "left_anti")
-    return primary.unionByName(missing)

@@ -61,18 +61,23 @@ class Inputs:
     def monthly(self) -> DataFrame:
         return materialize(monthly.monthly_panel(self.observations, self.catalog, self.start, self.end))
 
+    @cached_property
+    def market_series(self) -> DataFrame:
+        """The monthly panel with every observation in the markets that own its series."""
+        return materialize(monthly.monthly_panel(self.observations, self.catalog, self.start, self.end, by_owner=True))
+
     @cached_property
     def targets(self) -> DataFrame:
         return materialize(targets.build_targets(self.demand, self.target_defs))
 
     @cached_property
     def panels(self) -> DataFrame:
-        return materialize(panels.prepare_panels(self.monthly, self.targets, self.target_defs))
+        return materialize(panels.prepare_panels(self.market_series, self.targets, self.target_defs))
 
     @cached_property
     def categories(self) -> DataFrame:
-        return panels.series_categories(self.monthly)
+        return panels.series_categories(self.market_series)
 
     @cached_property
     def names(self) -> DataFrame:
-        return panels.series_names(self.monthly)
+        return panels.series_names(self.market_series)

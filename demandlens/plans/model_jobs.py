@@ -152,7 +152,7 @@ def scenario_predictions(spark: SparkSession, root: str) -> DataFrame:
     """OLS predictions of the latest design row under each what-if scenario."""
     i = Inputs(spark, root)
     d, terms = _ols_terms(i)
-    return S.predict_scenarios(d, terms, i.scenarios, i.names)
+    return S.predict_scenarios(d, terms, i.scenarios, i.catalog.select(F.col("series_id").alias("series"), "series_name"))
 
 
 def feature_sweep(spark: SparkSession, root: str) -> DataFrame:

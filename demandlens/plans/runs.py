@@ -1,11 +1,11 @@
 """End-to-end runs that write every stage and report as a table and can resume.
 
 A run folder lives under the checkpoint folder, one per ``run_id`` (by default a hash
-of the input folder), shared by the three runs. Each stage writes its table and then
+of the input files' names, sizes and times), shared by the three runs. Each stage writes its table and then
 a ``_SUCCESS`` marker (Spark's committer writes it last); a later run with the same
 ``run_id`` reads finished stages back instead of recomputing them, so a run stopped
 mid-way resumes at the first unfinished stage and a full refresh reuses the stages an
-exploration or training run already wrote. Use a new ``run_id`` for changed inputs. Each function returns one row per
+exploration or training run already wrote. Changed inputs start a new run. Each function returns one row per
 stage or report: its name, whether it was computed or resumed, path and row count.
 """
 
@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.operators import backtest as B
 from demandlens.operators import correlation as C
 from demandlens.operators import decompose as Dc
 from demandlens.operators import design as D
@@ -30,8 +31,9 @@ from demandlens.operators import transform as X
 from demandlens.operators.design import LABEL
 from demandlens.plans.inputs import Inputs
 from demandlens.session import work_dir
-from demandlens.sources.sinks import write_by_year
+from demandlens.sources.sinks import write_by_year, write_table
 
+INPUTS = ["indicator_feed", "series_catalog", "demand_feed", "target_defs", "model_terms"]
 ROLLING_WINDOW = 72
 ENSEMBLE_MEMBERS = ["elastic_net", "random_forest", "gbt", "sampled_gbt"]
 
@@ -59,7 +61,7 @@ class Run:
             if by_year:
                 write_by_year(df, path)
             else:
-                df.write.mode("overwrite").parquet(path)
+                write_table(df, path)
             status = "computed"
         out = self.spark.read.parquet(path)
         if by_year:
@@ -71,20 +73,31 @@ class Run:
         return self.spark.createDataFrame(self.log, "stage string, status string, path string, rows long")
 
 
-def default_run_id(root: str) -> str:
-    """A stable id per input folder, so calling a run again resumes it."""
-    return hashlib.sha1(root.encode()).hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """A stable id of the input files, so that a run resumes only while they are unchanged."""
+    context, found = spark.sparkContext, []
+    for name in INPUTS:
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+        files = path.getFileSystem(context._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
 def _ingest_stages(run: Run, i: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     cleaned = ingest.clean(i.feed, i.catalog)
-    run.stage("clean_observations", lambda: cleaned.clean)
+    i.observations = run.stage("clean_observations", lambda: cleaned.clean)
     run.stage("quarantine", lambda: cleaned.quarantine)
     run.stage("cleaning_counts", lambda: cleaned.counts)
     monthly = run.stage("monthly_panel", lambda: i.monthly, by_year=True)
     targets = run.stage("demand_targets", lambda: i.targets)
-    panels = run.stage("prepared_panels", lambda: P.prepare_panels(monthly, targets, i.target_defs), by_year=True)
-    run.stage("category_map", lambda: P.category_map(monthly))
+    i.market_series = run.stage("market_series", lambda: i.market_series, by_year=True)
+    panels = run.stage("prepared_panels", lambda: P.prepare_panels(i.market_series, targets, i.target_defs), by_year=True)
+    i.panels = panels
+    run.stage("percent_panel", lambda: P.percent_panel(panels), by_year=True)
+    categories = run.stage("category_map", lambda: P.category_map(monthly))
+    run.stage("category_counts", lambda: Pr.category_counts(categories))
     return monthly, targets, panels
 
 
@@ -99,6 +112,7 @@ def _exploration_stages(run: Run, monthly: DataFrame, targets: DataFrame, panels
     run.stage("correlation_evolution", lambda: C.correlation_evolution(rolling, C.top_correlations(corr, 15)))
     xc = run.stage("cross_correlation", lambda: C.cross_correlation(panels))
     run.stage("leading_indicators", lambda: C.leading_indicators(xc, cats))
+    run.stage("pair_fit", lambda: C.pair_fit(panels))
     z = run.stage("standardized_panel", lambda: X.standardize(X.median_imputed_panel(panels, "pct")))
     comps = run.stage("principal_components", lambda: Dc.principal_components(z, 3))
     run.stage("pca_variance", lambda: Dc.pca_variance(comps))
@@ -115,6 +129,13 @@ def _exploration_stages(run: Run, monthly: DataFrame, targets: DataFrame, panels
     run.stage("missing_counts", lambda: P.missing_counts(panels))
 
 
+def _backtest_stages(run: Run, i: Inputs) -> None:
+    rows = run.stage("backtest_rows", lambda: B.backtest_rows(i.panels, i.names, B.linear_spec_terms(i.model_terms)))
+    run.stage("backtest_metrics", lambda: B.regression_metrics(rows, ["product"]))
+    run.stage("residual_histogram", lambda: B.residual_histogram(rows))
+    run.stage("residual_density", lambda: B.residual_density(rows))
+
+
 def _training_stages(run: Run, panels: DataFrame, grids: dict | None) -> None:
     for mode in ("level", "pct"):
         design = run.stage(f"design_{mode}", lambda m=mode: D.design_matrix(X.median_imputed_panel(panels, m), panels, m))
@@ -126,12 +147,18 @@ def _training_stages(run: Run, panels: DataFrame, grids: dict | None) -> None:
         cv_store = run.stage(f"cv_predictions_{mode}", lambda r=fold_rows: M.fit_groups(r, fams, True, False, True))
         cvm = run.stage(f"cross_validate_{mode}", lambda s=cv_store: V.cv_metrics(M.predictions(s)))
         summary = run.stage(f"cv_summary_{mode}", lambda c=cvm: V.cv_summary(c))
-        run.stage(f"models_{mode}", lambda r=rows: M.fit_groups(r, fams, True, True))
+        store = run.stage(f"models_{mode}", lambda r=rows: M.fit_groups(r, fams, True, True))
+        columns = design.filter(F.col("name") != LABEL).select("market_id", "target", F.col("name").alias("feature")).distinct()
+        run.stage(f"feature_importance_{mode}", lambda s=store, c=columns: M.feature_importance(s, c))
+        run.stage(f"prediction_calendar_{mode}", lambda s=store: V.prediction_calendar(M.predictions(s)))
         if mode != "level":
             continue
         best = summary.filter("best").select("market_id", "target", F.col("model").alias("family"))
-        run.stage("grid_search", lambda r=rows, b=best: V.grid_search(r, b, grids))
-        members = run.stage("ensemble_members", lambda r=rows: M.predictions(M.fit_groups(r, [(m, m, {}) for m in ENSEMBLE_MEMBERS], False, False)))
+        scores = run.stage("grid_scores", lambda r=rows, b=best: V.score_grid(r, b, grids))
+        tuned = run.stage("tuned_models", lambda r=rows, s=scores: V.fit_selected(r, s))
+        run.stage("grid_search", lambda s=scores, t=tuned: V.with_holdout(s, t))
+        plain = run.stage("member_models", lambda r=rows: M.fit_groups(r, [(m, m, {}) for m in ENSEMBLE_MEMBERS], False))
+        members = run.stage("ensemble_members", lambda p=plain, t=tuned: V.with_tuned(M.predictions(p), t))
         ens = run.stage("ensemble_forecast", lambda p=members: V.ensemble(p, ENSEMBLE_MEMBERS))
         run.stage("ensemble_metrics", lambda p=members, e=ens: V.ensemble_metrics(p, e, ENSEMBLE_MEMBERS))
 
@@ -139,9 +166,10 @@ def _training_stages(run: Run, panels: DataFrame, grids: dict | None) -> None:
 def full_refresh_run(spark: SparkSession, root: str, run_id: str | None = None, grids: dict | None = None) -> DataFrame:
     """Clean, harmonise, build targets, explore and train, resuming finished stages."""
     i = Inputs(spark, root)
-    run = Run(spark, "full_refresh", run_id or default_run_id(root))
+    run = Run(spark, "full_refresh", run_id or input_fingerprint(spark, root))
     monthly, targets, panels = _ingest_stages(run, i)
     _exploration_stages(run, monthly, targets, panels)
+    _backtest_stages(run, i)
     _training_stages(run, panels, grids)
     return run.report()
 
@@ -149,16 +177,16 @@ def full_refresh_run(spark: SparkSession, root: str, run_id: str | None = None,
 def exploration_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Every exploration report over the prepared panels, each written as a table."""
     i = Inputs(spark, root)
-    run = Run(spark, "exploration", run_id or default_run_id(root))
-    _exploration_stages(run, i.monthly, i.targets, i.panels)
+    run = Run(spark, "exploration", run_id or input_fingerprint(spark, root))
+    _exploration_stages(run, *_ingest_stages(run, i))
     return run.report()
 
 
 def model_training_run(spark: SparkSession, root: str, run_id: str | None = None, grids: dict | None = None) -> DataFrame:
     """Compare families, tune the winner, ensemble, and store models and reports."""
     i = Inputs(spark, root)
-    run = Run(spark, "training", run_id or default_run_id(root))
-    _training_stages(run, i.panels, grids)
+    run = Run(spark, "training", run_id or input_fingerprint(spark, root))
+    _training_stages(run, _ingest_stages(run, i)[2], grids)
     return run.report()
 
 

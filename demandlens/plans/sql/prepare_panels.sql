@@ -1,10 +1,19 @@
--- uses: monthly_panel, demand_targets
--- Grid per market and role, percent change on forward-filled levels, trim, clear empty pct dates.
-WITH own AS (SELECT market_id, series_id AS series, date, value AS level FROM monthly_panel WHERE market_id IS NOT NULL),
-shared AS (
-    SELECT series_id AS series, date, value AS level FROM monthly_panel
-    WHERE market_id IS NULL AND series_id NOT IN (SELECT series FROM own)
+-- uses: clean_observations, demand_targets
+-- Observations without a market go to the owners of their series. Then grid per market and role,
+-- percent change on forward-filled levels, trim.
+WITH obs AS (SELECT * FROM clean_observations WHERE obs_ts >= TIMESTAMP '2015-01-01'),
+owners AS (SELECT DISTINCT series_id, market_id FROM obs WHERE market_id IS NOT NULL),
+placed AS (
+    SELECT coalesce(o.market_id, w.market_id) AS market_id, o.series_id AS series, o.value,
+           coalesce(o.frequency, '') AS frequency, CAST(date_trunc('month', o.obs_ts) AS DATE) AS m
+    FROM obs o LEFT JOIN owners w ON o.market_id IS NULL AND w.series_id = o.series_id
 ),
+cells AS (
+    SELECT market_id, series, CAST(m + to_months(CAST(k AS INTEGER)) AS DATE) AS date, avg(value) AS level
+    FROM placed, range(3) AS t(k) WHERE k = 0 OR frequency = 'Quarterly' GROUP BY ALL
+),
+own AS (SELECT * FROM cells WHERE market_id IS NOT NULL),
+shared AS (SELECT series, date, level FROM cells WHERE market_id IS NULL),
 markets AS (SELECT market_id FROM own UNION SELECT market_id FROM demand_targets),
 fdates AS (
     SELECT DISTINCT market_id, date FROM own
@@ -48,11 +57,8 @@ span AS (
 trimmed AS (
     SELECT p.*, s.has_t FROM pcts p JOIN span s ON s.market_id = p.market_id
     WHERE NOT s.has_t OR p.date BETWEEN s.lo AND s.hi
-),
-anyp AS (SELECT market_id, date, bool_or(pct IS NOT NULL) AS a FROM trimmed WHERE role = 'feature' GROUP BY market_id, date)
-SELECT t.market_id, t.role, t.series, t.date, t.level,
-       CASE WHEN NOT t.has_t OR coalesce(a.a, FALSE) THEN t.pct END AS pct
-FROM trimmed t LEFT JOIN anyp a ON a.market_id = t.market_id AND a.date = t.date
+)
+SELECT market_id, role, series, date, level, pct FROM trimmed
 UNION ALL
 SELECT s.market_id, 'target', n.target, d.date, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
 FROM span s JOIN fdates d ON d.market_id = s.market_id, (SELECT DISTINCT target FROM target_defs) n

@@ -140,3 +140,43 @@ def test_every_tree_split_is_the_best_split(min_leaf):
         rows_of[tree.left[node]], rows_of[tree.right[node]] = rows[go], rows[~go]
         assert go.sum() >= min_leaf and (~go).sum() >= min_leaf
         assert tree.value[tree.left[node]] == pytest.approx(np.average(y[rows[go]], weights=w[rows[go]]))
+
+
+@pytest.mark.parametrize("family", ["random_forest", "gbt", "sampled_gbt", "elastic_net"])
+def test_shared_fits_give_every_candidate_its_own_predictions(family):
+    grids = {
+        "random_forest": {"n_trees": [3, 7], "max_depth": [None, 2, 4], "min_split": [2, 6, 11], "min_leaf": [1, 3]},
+        "gbt": {"n_trees": [3, 7], "rate": [0.1], "max_depth": [2, 3], "subsample": [0.8, 1.0]},
+        "sampled_gbt": {"n_trees": [3, 7], "max_depth": [2, 3], "feature_fraction": [0.5, 1.0]},
+        "elastic_net": {"alpha": [0.1, 1.0], "l1_ratio": [0.5]},
+    }
+    rng = np.random.default_rng(5)
+    x, new = rng.normal(size=(50, 6)), rng.normal(size=(20, 6))
+    x[:, 1] = np.round(x[:, 1])
+    y = x[:, 0] + x[:, 1] ** 2 + 0.1 * rng.normal(size=50)
+    fits = V.shared_fits(family, grids[family])
+    assert sorted(i for fit in fits for i, _ in fit) == list(range(len(V.candidates(grids[family]))))
+    if family == "random_forest":
+        assert len(fits) == 2
+    for fit in fits:
+        together = V.candidate_predictions(family, [p for _, p in fit], x, y, new)
+        for (_, params), got in zip(fit, together):
+            assert np.array_equal(got, M.predict(M.fit_model(family, x, y, params), new))
+
+
+def test_grid_search_selects_the_candidate_of_separate_fits(spark):
+    rows, x, y = _design(spark)
+    grid = {"n_trees": [2, 5], "max_depth": [None, 1], "min_split": [2], "min_leaf": [1, 4]}
+    best = spark.createDataFrame([(1, "t", "random_forest")], "market_id long, target string, family string")
+    got = V.grid_search(rows, best, {"random_forest": grid}, n_splits=3).toPandas().sort_values("candidate")
+    x, y, size = x[:48], y[:48], 48 // 4
+    want = []
+    for params in V.candidates(grid):
+        errors = []
+        for start in (12, 24, 36):
+            guess = M.predict(M.fit_model("random_forest", x[:start], y[:start], params), x[start : start + size])
+            errors.append(np.mean((guess - y[start : start + size]) ** 2))
+        want.append(np.mean(errors))
+    assert np.allclose(got.cv_mse, want, rtol=1e-9)
+    assert got[got.selected].candidate.tolist() == [int(np.argmin(want))]
+    assert got.holdout_rmse.notna().tolist() == got.selected.tolist()

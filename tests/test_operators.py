@@ -340,3 +340,50 @@ def test_uncatalogued_series_keep_their_own_columns(spark):
     names = panel.select("series", F.lit("Unknown").alias("series_name"))
     wide = {r.market_id: (r.X, r.Y) for r in panels.wide_panel(panel, names, ["X", "Y"], "level").collect()}
     assert wide == {1: (1.0, 2.0), 2: (3.0, None)}
+
+
+def test_observations_without_a_market_count_for_the_owners_of_their_series(spark):
+    rows = spark.createDataFrame(
+        [(1, "own", ts(2020, 1, 6), 1.0, "Daily"), (None, "own", ts(2020, 1, 7), 4.0, "Daily"), (1, "own", ts(2020, 1, 8), None, "Daily"),
+         (2, "own", ts(2020, 2, 7), 5.0, "Daily"), (None, "all", ts(2020, 1, 7), 9.0, "Weekly")],
+        "market_id long, series_id string, obs_ts timestamp_ntz, value double, frequency string",
+    )
+    got = {(r.market_id, r.series_id, r.date.month): r.value for r in monthly.monthly_cells(rows, by_owner=True).collect()}
+    assert got == {(1, "own", 1): 2.5, (2, "own", 1): 4.0, (2, "own", 2): 5.0, (None, "all", 1): 9.0}
+    assert monthly.monthly_cells(rows).count() == 4
+
+
+def test_pair_fit_of_constant_sides(spark):
+    def series(role, name, values):
+        return [(1, role, name, d, None, v) for d, v in zip(months(3), values)]
+
+    panel = _panel(spark, series("feature", "flat", [0.1] * 3) + series("feature", "line", [1.0, 2.0, 3.0])
+                   + series("target", "still", [0.1] * 3) + series("target", "up", [3.0, 5.0, 7.0]))
+    got = {(r.series, r.target): (r.n_points, r.r, r.slope, r.intercept) for r in C.pair_fit(panel).collect()}
+    assert got["flat", "up"] == got["flat", "still"] == (3, None, None, None)
+    assert got["line", "still"][:3] == (3, None, 0.0) and got["line", "still"][3] == pytest.approx(0.1)
+    assert got["line", "up"] == pytest.approx((3, 1.0, 2.0, 1.0))
+
+
+def test_evolution_marks_dates_on_which_all_chosen_series_have_a_value(spark):
+    a, b = months(2)
+    rolling = spark.createDataFrame([(1, "t", "x", a, 0.5), (1, "t", "x", b, 0.6), (1, "t", "y", a, None), (1, "t", "y", b, 0.1)],
+                                    "market_id long, target string, series string, date date, r double")
+    top = spark.createDataFrame([(1, "t", "level", "top", "x"), (1, "t", "level", "bottom", "y")],
+                                "market_id long, target string, mode string, side string, series string")
+    got = {(r.series, r.date): r.complete for r in C.correlation_evolution(rolling, top).collect()}
+    assert got == {("x", a): False, ("x", b): True, ("y", b): True}
+
+
+def test_scenarios_name_columns_by_series_or_display_name(spark):
+    d = months(1)[0]
+    design = spark.createDataFrame([(1, "t", d, n, v) for n, v in [("s1", 1.0), ("s2", 2.0), ("s1_lag1", 3.0), ("label", 9.0)]],
+                                   "market_id long, target string, date date, name string, value double")
+    terms = spark.createDataFrame([(1, "t", "ols", n, c, 0.0, 1.0) for n, c in [("intercept", 1.0), ("s1", 1.0), ("s2", 10.0), ("s1_lag1", 100.0)]],
+                                  "market_id long, target string, model string, term string, coef double, mean double, std double")
+    names = spark.createDataFrame([("s1", "Starts"), ("s2", "Starts")], "series string, series_name string")
+    told = [("both", 1, "Starts", 0.0), ("later", 1, "s1", 5.0), ("later", 2, "Starts", 7.0), ("later", 3, "s2", None),
+            ("lag", 1, "Starts_lag1", 1.0), ("none", 1, "starts", 4.0)]
+    scenarios = spark.createDataFrame([(i, q, "t", f, v) for i, q, f, v in told], "scenario_id string, seq int, target string, feature string, value double")
+    got = {r.scenario_id: (r.n_applied, r.prediction, r.base_prediction) for r in S.predict_scenarios(design, terms, scenarios, names).collect()}
+    assert got == {"both": (1, 301.0, 322.0), "later": (1, 378.0, 322.0), "lag": (1, 122.0, 322.0), "none": (0, 322.0, 322.0)}
