@@ -349,3 +349,34 @@ def pair_fit(panels: DataFrame, lag: int = 0) -> DataFrame:
         slope.alias("slope"),
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
     )
+
+
+def driver_ranking(leading: DataFrame, names: DataFrame) -> DataFrame:
+    """Rank indicators per target by their mean abs(r) over all markets.
+
+    ``leading`` is ``leading_indicators``; ``names`` (series, series_name) tells which series
+    of different markets are the same indicator. A series without a name is one of its own.
+    """
+    named = leading.join(names, "series", "left").withColumn("driver", F.coalesce("series_name", "series"))
+    drivers = named.groupBy("target", "driver").agg(
+        F.count_distinct("market_id").alias("n_markets"),
+        F.count_if(F.col("max_r") > 0).alias("n_positive"),
+        F.avg("abs_r").alias("mean_abs_r"),
+        F.median("best_lag").alias("median_lag"),
+    )
+    w = Window.partitionBy("target").orderBy(F.col("mean_abs_r").desc(), F.col("driver").asc())
+    return drivers.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def category_evolution(rolling: DataFrame, panels: DataFrame, categories: DataFrame) -> DataFrame:
+    """How closely each category's series move with a target, per date with any rolling r."""
+    features = panels.filter(F.col("role") == FEATURE).select("market_id", "series").distinct()
+    sizes = with_category(features, categories).groupBy("market_id", "category").agg(F.count("*").alias("n_series"))
+    keys = ["market_id", "target", "category", "date"]
+    defined = with_category(rolling.filter(F.col("r").isNotNull()), categories).groupBy(*keys).agg(
+        F.count("*").alias("n_defined"), F.avg("r").alias("mean_r"), F.min("r").alias("min_r"), F.max("r").alias("max_r"),
+        F.min_by("series", F.struct(-F.abs("r"), "series")).alias("strongest"),
+    )
+    return defined.join(sizes, ["market_id", "category"]).select(
+        *keys, "n_series", "n_defined", "mean_r", "min_r", "max_r", "strongest"
+    )

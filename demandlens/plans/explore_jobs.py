@@ -151,3 +151,16 @@ def approximate_series_profile(spark: SparkSession, root: str) -> DataFrame:
 def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot statistics of each target by calendar month."""
     return P.seasonal_profile(Inputs(spark, root).targets)
+
+
+def driver_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The indicators that best lead each target, ranked over all markets."""
+    i = Inputs(spark, root)
+    leading = C.leading_indicators(C.cross_correlation(i.panels), i.categories)
+    return C.driver_ranking(leading, i.catalog.selectExpr("series_id AS series", "series_name"))
+
+
+def category_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 72-month r of each category of indicators with every target, by date."""
+    i = Inputs(spark, root)
+    return C.category_evolution(C.rolling_correlation(i.panels, ROLLING_WINDOW), i.panels, i.categories)

@@ -387,3 +387,24 @@ def test_scenarios_name_columns_by_series_or_display_name(spark):
     scenarios = spark.createDataFrame([(i, q, "t", f, v) for i, q, f, v in told], "scenario_id string, seq int, target string, feature string, value double")
     got = {r.scenario_id: (r.n_applied, r.prediction, r.base_prediction) for r in S.predict_scenarios(design, terms, scenarios, names).collect()}
     assert got == {"both": (1, 301.0, 322.0), "later": (1, 378.0, 322.0), "lag": (1, 122.0, 322.0), "none": (0, 322.0, 322.0)}
+
+
+def test_drivers_are_ranked_over_markets(spark):
+    leading = spark.createDataFrame(
+        [(1, "t", "a1", 2, 0.5, 0.5), (2, "t", "a2", 5, -0.7, 0.7), (1, "t", "b1", 0, 0.6, 0.6), (2, "t", "c2", 1, -0.9, 0.9)],
+        "market_id long, target string, series string, best_lag int, max_r double, abs_r double",
+    )
+    names = spark.createDataFrame([("a1", "A"), ("a2", "A"), ("b1", "B")], "series string, series_name string")
+    got = [tuple(r) for r in C.driver_ranking(leading, names).orderBy("rank").collect()]
+    assert [r[:4] + r[5:] for r in got] == [("t", "c2", 1, 0, 1.0, 1), ("t", "A", 2, 1, 3.5, 2), ("t", "B", 1, 1, 0.0, 3)]
+    assert got[1][4] == pytest.approx(0.6)
+
+
+def test_category_evolution_counts_defined_series(spark):
+    a, b = months(2)
+    panel = _panel(spark, [(1, "feature", s, a, None, None) for s in "xyz"] + [(1, "target", "t", a, None, None)])
+    rolling = spark.createDataFrame([(1, "t", "x", a, 0.5), (1, "t", "y", a, -0.5), (1, "t", "z", a, None), (1, "t", "z", b, 0.2)],
+                                    "market_id long, target string, series string, date date, r double")
+    categories = spark.createDataFrame([("x", "c"), ("y", "c"), ("z", "d")], "series string, category string")
+    got = {tuple(r) for r in C.category_evolution(rolling, panel, categories).collect()}
+    assert got == {(1, "t", "c", a, 2, 2, 0.0, -0.5, 0.5, "x"), (1, "t", "d", b, 1, 1, 0.2, 0.2, 0.2, "z")}
