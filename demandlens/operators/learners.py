@@ -30,15 +30,16 @@ def ols_min_norm(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 def elastic_net(
-    x: np.ndarray, y: np.ndarray, alpha: float = 1.0, l1_ratio: float = 0.5, tol: float = 1e-10, max_iter: int = 100_000
+    x: np.ndarray, y: np.ndarray, alpha: float = 1.0, l1_ratio: float = 0.5, tol: float = 1e-9
 ) -> tuple[float, np.ndarray]:
     """Minimize RSS/(2n) + α·ρ·‖w‖₁ + α·(1−ρ)·‖w‖²/2 with an unpenalized intercept.
 
-    Accelerated proximal gradient (FISTA with adaptive restart) on the centred Gram
-    matrix, after rescaling each coefficient so the quadratic part has a unit diagonal;
-    the objective is unchanged, so the solution does not depend on column scales. It
-    stops when the optimality conditions hold to ``tol`` relative to the largest
-    scaled correlation of a column with the label.
+    An active-set search: the column that violates the optimality conditions most joins,
+    then the joined columns are solved exactly, and a column leaves when its coefficient
+    would change sign. Each step lowers the objective, so the search ends, however alike
+    the columns are. Columns are first rescaled to a unit diagonal of the quadratic part,
+    which leaves the objective as it is. ``tol`` is relative to the largest correlation of a
+    scaled column with the label; a fit that does not reach it is an error.
     """
     n, p = x.shape
     mx, my = x.mean(axis=0), y.mean()
@@ -47,31 +48,42 @@ def elastic_net(
     d = np.sqrt(np.einsum("ij,ij->j", xc, xc) / n + l2)
     d = np.where(d > 0, d, 1.0)
     xs = xc / d
-    h = xs.T @ xs / n + np.diag(l2 / d**2)
+    # The floor keeps equal columns solvable when there is no (or hardly any) ridge part.
+    h = xs.T @ xs / n + np.diag(np.maximum(l2 / d**2, 1e-12))
     q = xs.T @ yc / n
     thr = l1 / d
-    lip = float(np.linalg.eigvalsh(h)[-1])
-    if lip <= 0:
-        return float(my), np.zeros(p)
-    step = 1.0 / lip
-    scale = max(float(np.abs(q).max()), 1e-300)
-    v = np.zeros(p)
-    z, t = v.copy(), 1.0
-    for it in range(max_iter):
-        u = z - step * (h @ z - q)
-        new = np.sign(u) * np.maximum(np.abs(u) - step * thr, 0.0)
-        if (z - new) @ (new - v) > 0:
-            t = 1.0
-        t_next = (1.0 + np.sqrt(1.0 + 4.0 * t * t)) / 2.0
-        z = new + ((t - 1.0) / t_next) * (new - v)
-        v, t = new, t_next
-        if it % 20 == 0:
-            grad = h @ v - q
-            viol = np.where(v != 0, np.abs(grad + thr * np.sign(v)), np.maximum(np.abs(grad) - thr, 0.0))
-            if viol.max() <= tol * scale:
+    slack = tol * float(np.abs(q).max(initial=0.0))
+    v, sign, stuck = np.zeros(p), np.zeros(p), np.zeros(p, dtype=bool)
+    for _ in range(50 * p + 50):
+        grad = h @ v - q
+        excess = np.where((sign == 0) & ~stuck, np.abs(grad) - thr, -np.inf)
+        if excess.max(initial=-np.inf) <= slack:
+            w = v / d
+            return float(my - mx @ w), w
+        joining = int(np.argmax(excess))
+        sign[joining] = -np.sign(grad[joining])
+        moved = False
+        while sign.any():
+            on = np.flatnonzero(sign)
+            goal = np.linalg.solve(h[np.ix_(on, on)], q[on] - thr[on] * sign[on])
+            crossing = np.flatnonzero(goal * sign[on] <= 0)
+            if crossing.size == 0:
+                v[on], moved = goal, True
                 break
-    w = v / d
-    return float(my - mx @ w), w
+            now = v[on]
+            gap = now[crossing] - goal[crossing]
+            share = np.divide(now[crossing], gap, out=np.zeros(crossing.size), where=gap != 0)
+            first = int(np.argmin(share))
+            moved |= share[first] > 0
+            v[on] = now + share[first] * (goal - now)
+            leaving = on[crossing[first]]
+            v[leaving] = sign[leaving] = 0.0
+            if not moved:
+                break
+        # A column that rounding keeps at zero waits until another one has moved.
+        stuck[:] = stuck & (not moved)
+        stuck[joining] |= not moved
+    raise ArithmeticError(f"elastic net did not converge (alpha={alpha}, l1_ratio={l1_ratio}, {n} rows, {p} columns)")
 
 
 @dataclass

@@ -180,3 +180,31 @@ def test_grid_search_selects_the_candidate_of_separate_fits(spark):
     assert np.allclose(got.cv_mse, want, rtol=1e-9)
     assert got[got.selected].candidate.tolist() == [int(np.argmin(want))]
     assert got.holdout_rmse.notna().tolist() == got.selected.tolist()
+
+
+@pytest.mark.parametrize("alpha, l1_ratio", [(0.001, 0.1), (0.001, 0.9), (0.1, 0.5), (1.0, 0.5), (0.1, 1.0)])
+def test_elastic_net_meets_the_optimality_conditions_on_trending_and_equal_columns(alpha, l1_ratio):
+    from demandlens.operators.learners import elastic_net
+
+    rng = np.random.default_rng(11)
+    walks = rng.normal(size=(63, 20)).cumsum(axis=0) * 10.0 ** rng.integers(-2, 4, 20) + 1000.0
+    x = np.hstack([walks[3 - lag : 63 - lag] for lag in range(4)])
+    x[:, 5], x[:, 7] = x[:, 6], 3.0
+    y = x[:, :5].sum(axis=1) + rng.normal(size=60)
+    b0, w = elastic_net(x, y, alpha, l1_ratio)
+    error = y - b0 - x @ w
+    assert abs(error.mean()) < 1e-6 * np.abs(y).mean()
+    xc = x - x.mean(axis=0)
+    pull = xc.T @ error / 60 - alpha * (1 - l1_ratio) * w
+    bound = alpha * l1_ratio
+    slack = 1e-6 * np.abs(xc.T @ (y - y.mean()) / 60).max()
+    assert np.all(np.abs(pull) <= bound + slack)
+    assert np.allclose(pull[w != 0], bound * np.sign(w[w != 0]), atol=slack)
+    assert w[7] == 0.0
+
+
+def test_elastic_net_of_a_constant_label_has_no_slopes():
+    from demandlens.operators.learners import elastic_net
+
+    b0, w = elastic_net(np.arange(12.0).reshape(6, 2), np.full(6, 4.0))
+    assert b0 == 4.0 and not w.any()
