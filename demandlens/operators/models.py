@@ -180,6 +180,13 @@ def save_store(store: DataFrame, path: str | None = None) -> DataFrame:
     return load_store(spark, path)
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table under the working folder and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def load_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -195,6 +202,38 @@ def predictions(store: DataFrame) -> DataFrame:
     )
 
 
+def stored_items(store: DataFrame) -> DataFrame:
+    """The store as one row per prediction, linear term and tree node, each with its ``value``.
+
+    Node values of boosted models include the learning rate, and their start value is a tree
+    of one node after the others, so a prediction is the sum of the leaves reached.
+    """
+    keys = ["market_id", "target", "model"]
+    none = F.lit(None)
+    boosted, split = F.col("model") != "random_forest", F.col("term").isNotNull()
+
+    def items(kind: str, rows: DataFrame, **own) -> DataFrame:
+        columns = {
+            "date": "date", "term": "string", "mean": "double", "std": "double", "tree": "int", "node": "int", "feature": "string",
+            "threshold": "double", "left_node": "int", "right_node": "int", "gain": "double", "value": "double",
+        }
+        return rows.select(*keys, F.lit(kind).alias("kind"), *(own.get(c, none).cast(t).alias(c) for c, t in columns.items()))
+
+    nodes = store.filter(F.col("kind") == "node")
+    starts = nodes.filter(boosted).groupBy(*keys).agg(F.max("tree").alias("last"), F.first("mean").alias("start"))
+    column = F.when(F.col("term") != "intercept", F.lit(True))
+    parts = [
+        items("prediction", store.filter(F.col("kind") == "pred"), date=F.col("date"), value=F.col("prediction")),
+        items("term", store.filter(F.col("kind") == "term"), term=F.col("term"), value=F.col("coef"),
+              mean=F.when(column, F.col("mean")), std=F.when(column, F.col("std"))),
+        items("node", nodes, tree=F.col("tree"), node=F.col("node"), feature=F.col("term"),
+              value=F.when(boosted, F.col("value") * F.col("coef")).otherwise(F.col("value")),
+              **{c: F.when(split, F.col(s)) for c, s in (("threshold", "threshold"), ("left_node", "left"), ("right_node", "right"), ("gain", "gain"))}),
+        items("node", starts, tree=F.col("last") + 1, node=F.lit(0), value=F.col("start")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
 def linear_terms(store: DataFrame) -> DataFrame:
     return store.filter(F.col("kind") == "term").select("market_id", "target", "model", "term", "coef", "mean", "std")
 

@@ -58,11 +58,12 @@ def _given_to_owners(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("market_id").isNotNull()).unionByName(missing)
 
 
-def monthly_cells(obs: DataFrame, by_owner: bool = False) -> DataFrame:
+def monthly_cells(obs: DataFrame, by_owner: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Aggregate observations to (market_id, series_id, date, value) with a duplicate check.
 
     With ``by_owner``, an observation without a market counts in each market that has others
     of its series. It is handed over as a monthly sum, so raw rows never meet in that join.
+    ``by`` names further columns that tell cells apart.
 
     ``obs`` carries ``market_id, series_id, obs_ts, value, frequency``. A cell fed by two
     monthly or quarterly rows, or by both the averaged branch and another, fails the job
@@ -70,6 +71,7 @@ def monthly_cells(obs: DataFrame, by_owner: bool = False) -> DataFrame:
     """
     branch = frequency_branch(F.col("frequency"))
     rows = obs.select(
+        *by,
         "market_id",
         "series_id",
         "value",
@@ -80,6 +82,7 @@ def monthly_cells(obs: DataFrame, by_owner: bool = False) -> DataFrame:
         F.array(F.lit(0))
     )
     spread = rows.select(
+        *by,
         "market_id",
         "series_id",
         "value",
@@ -87,7 +90,7 @@ def monthly_cells(obs: DataFrame, by_owner: bool = False) -> DataFrame:
         "month",
         F.explode(offsets).alias("k"),
     ).withColumn("date", F.add_months("month", F.col("k")))
-    keys = ["market_id", "series_id", "date"]
+    keys = [*by, "market_id", "series_id", "date"]
     cells = spread.groupBy(*keys).agg(
         F.sum(F.when(F.col("is_mean"), F.col("value"))).alias("total"),
         F.count(F.when(F.col("is_mean"), F.col("value"))).alias("n_values"),
@@ -109,6 +112,7 @@ def monthly_cells(obs: DataFrame, by_owner: bool = False) -> DataFrame:
     )
     checked = cells.filter(F.when(conflict, F.raise_error(message)).otherwise(F.lit(True)))
     return checked.select(
+        *by,
         "market_id",
         "series_id",
         "date",

@@ -89,6 +89,11 @@ def _components(spark: SparkSession, root: str, k: int = 3):
     return i, z, D.principal_components(z, k)
 
 
+def principal_components(spark: SparkSession, root: str) -> DataFrame:
+    """Eigenvalue of every component and the unit loadings of the first three, per market."""
+    return _components(spark, root)[2]
+
+
 def pca_variance(spark: SparkSession, root: str) -> DataFrame:
     """Explained-variance ratio of each component per market."""
     return D.pca_variance(_components(spark, root)[2])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.operators import design as D
+from demandlens.operators import horizon as H
 from demandlens.operators import models as M
 from demandlens.operators import scenario as S
 from demandlens.operators import selection as V
@@ -143,6 +144,24 @@ def prediction_calendar(spark: SparkSession, root: str) -> DataFrame:
     return V.prediction_calendar(M.predictions(store))
 
 
+def horizon_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every target 1 to 12 months past its last known month; models and forecasts are stored."""
+    return H.forecasts(M.save_table(H.fit_horizons(_design(Inputs(spark, root), "level")), "forecasts"))
+
+
+def horizon_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The error of forecasts made 1 to 12 months ahead of each target's last twelve months."""
+    return H.backtest_errors(M.save_table(H.backtest(_design(Inputs(spark, root), "level")), "past_forecasts"))
+
+
+def model_store(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions, linear terms and tree nodes of the default models of every design."""
+    _, rows = _split_rows(Inputs(spark, root))
+    linear = M.save_store(M.fit_groups(rows, _fams(["ols", "elastic_net"]), standardize=True))
+    trees = M.save_store(M.fit_groups(rows, _fams(TREE_MEMBERS), standardize=False))
+    return M.stored_items(linear.unionByName(trees))
+
+
 def _ols_terms(i: Inputs) -> tuple[DataFrame, DataFrame]:
     d, rows = _split_rows(i)
     return d, M.linear_terms(M.save_store(M.fit_groups(rows, _fams(["ols"]), standardize=True)))

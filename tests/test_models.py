@@ -208,3 +208,27 @@ def test_elastic_net_of_a_constant_label_has_no_slopes():
 
     b0, w = elastic_net(np.arange(12.0).reshape(6, 2), np.full(6, 4.0))
     assert b0 == 4.0 and not w.any()
+
+
+def test_stored_items_suffice_to_score_every_model(spark, store):
+    items = M.stored_items(store).toPandas()
+    _, x, _ = _design(spark)
+    z = (x - x[:-12].mean(0)) / x[:-12].std(0)
+
+    def leaf(nodes, row):
+        at = nodes.loc[0]
+        while at.feature is not None:
+            at = nodes.loc[at.left_node if row[int(at.feature[1:])] <= at.threshold else at.right_node]
+        return at.value
+
+    for model, own in items.groupby("model"):
+        want = own[own.kind == "prediction"].sort_values("date").value.to_numpy()[-3:]
+        if model in ("ols", "elastic_net"):
+            terms = own[own.kind == "term"].set_index("term")
+            got = [terms.loc["intercept"].value + sum(
+                terms.loc[f"c{j}"].value * (row[j] - terms.loc[f"c{j}"]["mean"]) / terms.loc[f"c{j}"]["std"] for j in range(6)
+            ) for row in x[-3:]]
+        else:
+            trees = [t.set_index("node") for _, t in own[own.kind == "node"].groupby("tree")]
+            got = [(np.mean if model == "random_forest" else np.sum)([leaf(t, row) for t in trees]) for row in z[-3:]]
+        assert np.allclose(got, want)
