@@ -124,6 +124,35 @@ def test_mixture_stays_within_one_block(spark):
             break
 
 
+def test_mixture_does_not_drift_on_long_tables():
+    blocks = [30_000, *[3_000] * 19, 40]
+    weights = [n**0.5 for n in blocks[:-1]] + [0.01]  # the last source is due once in many thousand slots
+    share = np.array(weights) / sum(weights)
+    placed = np.zeros(len(blocks))
+    slots = list(mixing.block_order(weights, blocks))
+    assert sorted(slots) == [(s, i) for s, n in enumerate(blocks) for i in range(n)]
+    for slot, (s, i) in enumerate(slots, 1):
+        assert placed[s] == i
+        placed[s] += 1
+        assert np.abs(placed - slot * share).max() < 1
+        if placed[s] == blocks[s]:
+            break
+    assert slot > 20_000
+
+
+def test_mixture_keeps_uneven_weights(spark):
+    docs = documents(spark, [f"t{i}" for i in range(6000)], lambda i: f"s{i % 7 % 4}")
+    weights = {"s0": 1 / 3, "s1": 0.2345, "s2": 0.4311, "s3": 0.00107}
+    rows = mixing.mix(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), 2, 10_000).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(6000)) and len({(r.slot, r.place) for r in rows}) == 6000
+    source = {r.slot: r.source for r in rows}
+    assert sorted(source) == list(range(len(source)))
+    placed = dict.fromkeys(weights, 0)
+    for slot in range(1500):
+        placed[source[slot]] += 1
+        assert all(abs(placed[s] - (slot + 1) * w / sum(weights.values())) < 1 for s, w in weights.items())
+
+
 def test_shared_passages_stay_in_the_first_document_only(spark):
     rng = np.random.default_rng(3)
     a, b, c = (" ".join(words(rng, 30)) for _ in range(3))
