@@ -1,20 +1,15 @@
 """Remove passages that a document shares with an earlier one, line by line.
 
-Lines are compared by hash. Each line that several documents hold belongs to the earliest
-of them, its owner, so a document meets one partner for each of its lines, however many
-documents share it. Document and owner are aligned by patience: lines that occur once on
-either side are anchors, the longest run of anchors in the same order on both sides is
-kept, and anchors that follow each other without a gap form common blocks. Blocks of
-enough words are deleted from the later document; the owner keeps them.
-
-The k-th repeat of a line within a document counts as a line of its own. Every line is then
-unique within its document and can be an anchor.
+A passage is a run of lines without a gap that has enough words. Each line begins one
+shortest such run and ends another. Every longer passage is a union of these, so comparing
+their hashes finds all passages that two documents share, however their other lines are
+spread over the corpus. Each run belongs to the earliest document that holds it, its owner.
+Later documents lose the run's lines; the owner keeps them. No pairs of documents are formed,
+so the work grows with the number of lines, however many documents share one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from itertools import batched
 
 import numpy as np
@@ -23,69 +18,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.store import grouped_rows, keep, partitions, small_batches
-from demandlens.llm.words import NOT_NEWLINE, NOT_SPACE, hash_runs, mix, row_numbers, slices, split, text_buffer
+from demandlens.llm.words import NOT_NEWLINE, NOT_SPACE, hash_runs, row_numbers, slices, split, text_buffer
 
 LEAST_WORDS = 10
 
 
-def patience(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest subsequence of (own line, other line) that rises on both sides.
+def shortest_runs(passage: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of the shortest runs of at least ``least_words`` words.
 
-    ``pairs`` is sorted by own line, and no line occurs twice.
+    One run begins and one ends at each line, where the lines around it suffice. ``passage``
+    numbers the stretches of lines without a gap, and no run leaves its stretch.
     """
-    tops: list[int] = []  # the other line on top of each pile
-    places: list[int] = []
-    before: list[int] = []
-    for i, (_, other) in enumerate(pairs):
-        pile = bisect_left(tops, other)
-        if pile == len(tops):
-            tops.append(other)
-            places.append(i)
-        else:
-            tops[pile], places[pile] = other, i
-        before.append(places[pile - 1] if pile else -1)
-    out, i = [], places[-1] if places else -1
-    while i >= 0:
-        out.append(pairs[i])
-        i = before[i]
-    return out[::-1]
-
-
-def _blocks(aligned: list[tuple[int, int]]) -> list[list[int]]:
-    """Own lines of runs without a gap on either side."""
-    out: list[list[int]] = []
-    last = None
-    for own, other in aligned:
-        if last != (own - 1, other - 1):
-            out.append([])
-        out[-1].append(own)
-        last = own, other
-    return out
-
-
-def common_lines(shared: list[tuple[int, int, object, int]], least_words: int) -> list[int]:
-    """Own lines within common blocks of at least ``least_words`` words.
-
-    ``shared`` lists (own line, words, owner, owner's line) of one document.
-    """
-    words = {line: n for line, n, _, _ in shared}
-    partners: defaultdict[object, list[tuple[int, int]]] = defaultdict(list)
-    for line, _, owner, other in shared:
-        partners[owner].append((line, other))
-    gone: set[int] = set()
-    for pairs in partners.values():
-        left = sorted(pairs)
-        while left:  # what lies in another order is aligned on its own afterwards
-            aligned = patience(left)
-            for block in _blocks(aligned):
-                if sum(words[line] for line in block) >= least_words:
-                    gone.update(block)
-            left = sorted(set(left).difference(aligned))
-    return sorted(gone)
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Non-empty lines of all documents: doc (doc_id, text_key), line (from 0), words, hash."""
+    total = np.concatenate([[0], np.cumsum(words)])
+    line = np.arange(len(words))
+    last = np.maximum(np.searchsorted(total, total[:-1] + least_words) - 1, line)
+    first = np.minimum(np.searchsorted(total, total[1:] - least_words, "right") - 1, line)
+    begins = last < len(words)
+    begins[begins] = passage[last[begins]] == passage[begins]
+    ends = first >= 0
+    ends[ends] = passage[first[ends]] == passage[ends]
+    ends[ends] = last[first[ends]] != line[ends]  # found from its first line already
+    return np.concatenate([line[begins], first[ends]]), np.concatenate([last[begins], line[ends]])
+
+
+def _runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """Shortest runs of all documents: doc_id, text_key, first and last line (from 0), hash."""
     def run(batches):
         for whole in batches:
             for batch in slices(whole, "text"):
@@ -94,43 +51,38 @@ def _lines(docs: DataFrame) -> DataFrame:
                 row = row_numbers(rows)
                 breaks = np.concatenate([[0], np.cumsum(data == 10)])
                 line = breaks[starts] - breaks[offsets[row]]
-                first = split(data, offsets, NOT_SPACE)[0]
-                words = np.searchsorted(first, ends) - np.searchsorted(first, starts)
-                hashes = hash_runs(data, starts, ends)
-                order = np.lexsort((line, hashes, row))
-                new = np.ones(len(order), bool)
-                new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (row[order][1:] != row[order][:-1])
-                repeat = np.empty(len(order), np.uint64)
-                repeat[order] = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-                hashes = mix(hashes + repeat * np.uint64(0x9E3779B97F4A7C15))
+                word = split(data, offsets, NOT_SPACE)[0]
+                words = np.searchsorted(word, ends) - np.searchsorted(word, starts)
+                gap = (np.diff(row) != 0) | (np.diff(line) != 1)
+                first, last = shortest_runs(np.concatenate([[0], np.cumsum(gap)])[: len(row)], words, least_words)
+                order = np.lexsort((last, first))
+                first, last = first[order], last[order]
+                of = pa.array(row[first])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)),
-                     pa.array(line, pa.int32()), pa.array(words, pa.int32()), pa.array(hashes.view(np.int64))],
-                    ["doc_id", "text_key", "line", "words", "hash"],
+                    [batch.column("doc_id").take(of), batch.column("text_key").take(of), pa.array(line[first], pa.int32()),
+                     pa.array(line[last], pa.int32()), pa.array(hash_runs(data, starts[first], ends[last]).view(np.int64))],
+                    ["doc_id", "text_key", "first", "last", "hash"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInArrow(run, f"doc_id {kind}, text_key long, line int, words int, hash long")
+    return rows.mapInArrow(run, f"doc_id {kind}, text_key long, first int, last int, hash long")
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Which lines of which documents to delete: doc_id, text_key (xxhash64 of the text), gone."""
     spark = small_batches(docs.sparkSession)
-    lines = keep(_lines(docs).withColumn("doc", F.struct("doc_id", "text_key")).drop("doc_id", "text_key"), "lines")
-    owners = lines.groupBy("hash").agg(
-        F.min(F.struct("doc", "line")).alias("owner"), F.max("doc").alias("last")
-    ).where("owner.doc <> last").select("hash", "owner")
-    shared = lines.join(owners, "hash").where("doc <> owner.doc")
-    shared = shared.select(
-        F.xxhash64("doc").alias("part"), "doc.doc_id", "doc.text_key", "line", "words",
-        F.xxhash64("owner.doc").alias("owner"), F.col("owner.line").alias("other"),
-    )
+    runs = keep(_runs(docs, least_words).withColumn("doc", F.struct("doc_id", "text_key")).drop("doc_id", "text_key"), "runs")
+    owners = runs.groupBy("hash").agg(F.min("doc").alias("owner"), F.max("doc").alias("latest")).where("owner <> latest")
+    shared = runs.join(owners.select("hash", "owner"), "hash").where("doc <> owner")
+    shared = shared.select(F.xxhash64("doc").alias("part"), "doc.doc_id", "doc.text_key", "first", "last")
+
     def found(batches):
-        for _, rows in grouped_rows(batches, "part", "doc_id", "text_key", "line", "words", "owner", "other"):
-            rows = list(dict.fromkeys(rows))  # repeated rows of a document
-            if gone := common_lines([r[3:] for r in rows], least_words):
-                yield *rows[0][1:3], gone
+        for _, rows in grouped_rows(batches, "part", "doc_id", "text_key", "first", "last"):
+            gone: list[int] = []
+            for _, doc_id, text_key, first, last in rows:
+                gone.extend(range(max(first, gone[-1] + 1) if gone else first, last + 1))
+            yield doc_id, text_key, gone
 
     def run(batches):
         for some in batched(found(batches), 5000):
@@ -139,16 +91,17 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "gone"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    spread = shared.repartition(partitions(spark), "part").sortWithinPartitions("part", "line")
+    spread = shared.repartition(partitions(spark), "part").sortWithinPartitions("part", "first", "last")
     return spread.mapInArrow(run, f"doc_id {kind}, text_key long, gone array<int>")
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with all its columns, its texts without blocks shared with earlier documents.
+    """``docs`` with all its columns, its texts without passages that an earlier document holds.
 
-    Adds n_removed, the number of deleted lines. Earlier means a smaller doc_id. Lines must
-    agree except for the case of A-Z; empty lines never match. Every deleted line is still
-    held by its owner, the earliest document that has it.
+    A passage has at least ``least_words`` words in lines that follow each other. Adds
+    n_removed, the number of deleted lines. Earlier means a smaller doc_id. Lines must agree
+    except for the case of A-Z; an empty line ends a passage. Every deleted passage is still
+    held by the earliest document that has it.
 
     Documents without id or text stay as they are. Rows of the same id and text are one
     document, and are changed alike. A document may lose all its text; no row is dropped.

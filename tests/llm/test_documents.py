@@ -161,6 +161,34 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert got == {0: (texts[0], 0), 1: ("own line", 2), 2: (texts[2], 0), 3: (texts[3], 0), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
 
 
+def test_passages_are_found_whoever_else_holds_their_lines(spark):
+    rng = np.random.default_rng(7)
+    a, b, c, d = passage = [" ".join(words(rng, 5)) for _ in range(4)]
+    texts = ["x", a, f"y\n{c}", "\n".join(passage), "\n".join(["own", *passage, "end"]), f"{b}\nz\n{c}\n\n{d}"]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(texts)) | {4: "own\nend"}
+
+
+def test_deleted_lines_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    lines = [" ".join(words(rng, n)) for n in (1, 2, 3, 4, 5, 6, 11)] + ["", " "]
+    texts = ["\n".join(lines[k] for k in rng.integers(0, len(lines), rng.integers(1, 14))) for _ in range(60)]
+    def runs(text):
+        own = text.split("\n")
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                if all(own[i:j]) and sum(len(x.split()) for x in own[i:j]) >= 10:
+                    yield i, j, tuple(own[i:j])
+
+    seen, want = set(), {}
+    for n, text in enumerate(texts):
+        gone = {k for i, j, run in runs(text) if run in seen for k in range(i, j)}
+        want[n] = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone), len(gone)
+        seen.update(run for _, _, run in runs(text))
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(documents(spark, texts)).collect()}
+    assert got == want and sum(n for _, n in want.values()) > 50
+
+
 @pytest.mark.parametrize("scores", [quality.quality_scores, toxicity.toxicity_scores])
 def test_classifiers_on_held_out_rows(spark, scores):
     rng = np.random.default_rng(4)
