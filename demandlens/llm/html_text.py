@@ -2,8 +2,10 @@
 
 Pages of one host share a template. Each page scores its containers by the text they hold
 outside links, and votes for the path of the best one: its tags and classes from the root,
-with digits generalised. The votes of a host name its main path, and all its pages are
-extracted along it. A page that lacks the path falls back on its own best container.
+with digits generalised. The votes of a host name its main path. It is widened to the
+outermost container that adds article text, such as a headline or lead beside the body, and
+all pages of the host are extracted along it. Links, and text that stands beside different
+articles, are no article text. A page that lacks the path falls back on its own best container.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -152,12 +156,53 @@ def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]
     return max(scores, key=lambda p: (scores[p], p)) if scores else None
 
 
+def text_hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def beside(found: list[tuple[tuple[str, ...], str, int]], path: tuple[str, ...]) -> list[dict[str, int]]:
+    """The blocks outside ``path``: steps they share with it, text hash, characters outside and in links."""
+    out = []
+    for other, text, linked in found:
+        if other[: len(path)] != path:
+            depth = next((i for i, (a, b) in enumerate(zip(other, path)) if a != b), min(len(other), len(path)))
+            linked = min(linked, len(text))
+            out.append({"depth": depth, "text": text_hash(text), "own": len(text) - linked, "other": linked})
+    return out
+
+
+def widened(path: tuple[str, ...], levels: Iterable[tuple[int, int, int]]) -> tuple[str, ...]:
+    """The outermost container around ``path`` that adds article text and little else.
+
+    ``levels`` has the characters of article text and of other text that the container of
+    so many steps adds to the one within it.
+    """
+    best, all_own, all_other = len(path), 0, 0
+    for depth, own, other in sorted(levels, reverse=True):
+        all_own, all_other = all_own + own, all_other + other
+        if own > 2 * other and all_own > 2 * all_other:
+            best = depth
+    return path[:best]
+
+
+def own_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...] | None:
+    """The page's best container, widened by what the page alone tells."""
+    path = best_path(found)
+    if path is None:
+        return None
+    levels: defaultdict[int, list[int]] = defaultdict(lambda: [0, 0])
+    for block in beside(found, path):
+        levels[block["depth"]][0] += block["own"]
+        levels[block["depth"]][1] += block["other"]
+    return widened(path, [(depth, *sums) for depth, sums in levels.items()])
+
+
 def main_text(page: str | None, path: str | None) -> str:
     """The blocks within ``path``, or within the page's best container if it lacks that."""
     found = blocks(page or "")
     inside: tuple[str, ...] | None = tuple(path.split(">")) if path else None
     if inside is None or not any(p[: len(inside)] == inside for p, _, _ in found):
-        inside = best_path(found)
+        inside = own_path(found)
     return "\n".join(text for p, text, _ in found if inside is not None and p[: len(inside)] == inside)
 
 
@@ -167,17 +212,39 @@ def _host() -> Column:
 
 def host_paths(pages: DataFrame) -> DataFrame:
     """Each host's main path as (host, path). Every page has one vote, ties go to the smaller path."""
+    block = pa.struct([("depth", pa.int32()), ("text", pa.int64()), ("own", pa.int64()), ("other", pa.int64())])
+
     def vote(batches):
         for whole in batches:
             for batch in slices(whole, "html"):
-                best = [best_path(blocks(p or "")) for p in batch.column("html").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("host"), pa.array([p and ">".join(p) for p in best], pa.string())], ["host", "path"]
-                )
-
-    votes = pages.select(_host().alias("host"), "html").mapInArrow(vote, "host string, path string")
-    votes = votes.where("path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("votes"))
-    return votes.groupBy("host").agg(F.min(F.struct(-F.col("votes"), "path"))["path"].alias("path"))
+                paths, articles, around = [], [], []
+                for page in batch.column("html").to_pylist():
+                    found = blocks(page or "")
+                    best = best_path(found)
+                    rest = beside(found, best) if best else []
+                    paths.append(best and ">".join(best))
+                    articles.append(text_hash("\n".join(t for p, t, _ in found if p[: len(best)] == best)) if rest else None)
+                    around.append(rest)
+                columns = [batch.column("host"), pa.array(paths, pa.string()), pa.array(articles, pa.int64()), pa.array(around, pa.list_(block))]
+                yield pa.RecordBatch.from_arrays(columns, ["host", "path", "article", "beside"])
+
+    def widen(batches):
+        for batch in batches:
+            rows = zip(batch.column("path").to_pylist(), batch.column("levels").to_pylist())
+            paths = [">".join(widened(tuple(p.split(">")), [(x["depth"], x["own"], x["other"]) for x in levels or []])) for p, levels in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
+
+    kind = "host string, path string, article long, beside array<struct<depth int, text long, own long, other long>>"
+    votes = keep(pages.select(_host().alias("host"), "html").mapInArrow(vote, kind).where("path IS NOT NULL"), "votes")
+    main = votes.groupBy("host", "path").agg(F.count("*").alias("votes"))
+    main = main.groupBy("host").agg(F.min(F.struct(-F.col("votes"), "path"))["path"].alias("path"))
+    texts = votes.select("host", "path", "article", F.inline("beside")).groupBy("host", "path", "depth", "text").agg(
+        F.sum("own").alias("own"), F.sum("other").alias("other"), (F.min("article") != F.max("article")).alias("repeated")
+    )
+    levels = texts.groupBy("host", "path", "depth").agg(
+        F.expr("sum(if(repeated, 0, own))").alias("own"), F.expr("sum(if(repeated, own + other, other))").alias("other")
+    ).groupBy("host", "path").agg(F.collect_list(F.struct("depth", "own", "other")).alias("levels"))
+    return main.join(levels, ["host", "path"], "left").mapInArrow(widen, "host string, path string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,19 @@ def test_pages_follow_their_hosts_path(spark):
     assert got == {0: text, 1: text, 2: text, 3: "", 4: "", 5: "", 6: "loose"}
 
 
+def test_text_beside_a_nested_body_is_kept(spark):
+    body = "".join(f"<p>Sentence {{0}}-{k} of a long article body.</p>" for k in range(30))
+    page = (
+        "<body><div class='top'><a href='/'>Home</a> <a href='/all'>All stories</a></div><article><h1>Headline {0}</h1><p>Lead of story {0}.</p>"
+        "<div class='wrap'><div class='inner'><div class='entry-content'>" + body + "</div></div></div></article><div class='end'>All rights reserved.</div></body>"
+    )
+    rows = [(i, "http://b.example/x", page.format(i)) for i in range(4)] + [(9, "http://b.example/y", page.format(9).replace("article", "section"))]
+    got = {r.page_id: r.text.split("\n") for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(4):
+        assert got[i] == [f"Headline {i}", f"Lead of story {i}.", *(f"Sentence {i}-{k} of a long article body." for k in range(30))]
+    assert got[9][:2] == ["Headline 9", "Lead of story 9."]
+
+
 def test_nearest_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [[float(np.float32(x)) for x in rng.normal(size=12)] for _ in range(300)]
