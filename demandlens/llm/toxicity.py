@@ -22,7 +22,8 @@ from demandlens.llm.store import keep, small_batches
 from demandlens.llm.words import LETTERS, hash_runs, slices, split, text_buffer
 
 SAMPLE = 1500  # training documents of each label
-LONGEST = 1000  # words of a training document; scoring has no such bound
+SAMPLE_WORDS = 1_500_000  # in the training documents of each label; the last one may exceed it
+PIECE_WORDS = 64_000  # convolved at a time in training, or one document
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
@@ -81,6 +82,26 @@ class TextNetwork:
             total[: n - k] += own
         return total
 
+    def maxima(self, word: np.ndarray, stem: np.ndarray, rows: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Where each filter is largest in each text, by width, and its values there.
+
+        Only some texts are convolved at a time, so long ones do not add up in memory.
+        """
+        places: list[list[np.ndarray]] = [[] for _ in self.filters]
+        tops, a = [], 0
+        while a < len(rows) - 1:
+            b = max(a + 1, int(np.searchsorted(rows, rows[a] + PIECE_WORDS, "right")) - 1)
+            own, low = rows[a : b + 1] - rows[a], rows[a]
+            values = []
+            for place, width in zip(places, self.filters):
+                layer = self.convolved(width, word[low : rows[b]], stem[low : rows[b]], own)
+                at = np.array([layer[i:j].argmax(0) + i for i, j in zip(own[:-1], own[1:])])
+                values.append(np.take_along_axis(layer, at, 0))
+                place.append(at + low)
+            tops.append(np.concatenate(values, axis=1))
+            a = b
+        return [np.concatenate(place) for place in places], np.concatenate(tops)
+
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The output for each text, and the number of its language (-1: cannot tell)."""
         words, stems, rows = words_and_stems(texts)
@@ -137,9 +158,7 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Tex
         for some in np.array_split(random.permutation(usable), max(1, len(usable) // 64)):
             rows = np.cumsum([0, *(len(texts[i][0]) for i in some)])
             word, stem = (np.concatenate([texts[i][j] for i in some]) for j in (0, 1))
-            layers = [net.convolved(w, word, stem, rows) for w in WIDTHS]
-            at = [np.array([layer[a:b].argmax(0) + a for a, b in zip(rows[:-1], rows[1:])]) for layer in layers]
-            top = np.concatenate([np.take_along_axis(layer, x, 0) for layer, x in zip(layers, at)], axis=1)
+            at, top = net.maxima(word, stem, rows)
             active = np.maximum(top + net.bias, 0)
             guess = 1 / (1 + np.exp(-np.clip(active @ net.output + net.offset, -30, 30)))
             error = (guess - labels[some]) / len(some)
@@ -179,7 +198,10 @@ _FUNCTION, _VOTES = _function_words()
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list, np.ndarray]:
-    """Hashed words of at most ``SAMPLE`` documents of each label, and their labels."""
+    """Hashed words of at most ``SAMPLE`` whole documents of each label, and their labels.
+
+    Fewer if they hold over ``SAMPLE_WORDS`` words. The order is random, whatever their length.
+    """
     order = F.xxhash64("doc_id")
     chosen = labels.where("label = 1").orderBy(order).limit(SAMPLE).union(labels.where("label = 0").orderBy(order).limit(SAMPLE))
 
@@ -187,14 +209,16 @@ def _training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list, np.ndarra
         for whole in batches:
             for batch in slices(whole, "text"):
                 words, stems, rows = words_and_stems(batch.column("text"))
-                short = np.flatnonzero(np.diff(rows) <= LONGEST)
-                parts = [[x[rows[i] : rows[i + 1]].tobytes() for i in short] for x in (words, stems)]
+                parts = [[x[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])] for x in (words, stems)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(p, pa.binary()) for p in parts), batch.column("label").take(pa.array(short))], ["words", "stems", "label"]
+                    [*(pa.array(p, pa.binary()) for p in parts), batch.column("label"), batch.column("place"), pa.array(np.diff(rows), pa.int64())],
+                    ["words", "stems", "label", "place", "n"],
                 )
 
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int"))
-    rows = found.mapInArrow(hashed, "words binary, stems binary, label int").toArrow()
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int"), order.alias("place"))
+    before = F.expr("coalesce(sum(n) OVER (PARTITION BY label ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)")
+    rows = found.mapInArrow(hashed, "words binary, stems binary, label int, place long, n long").withColumn("before", before)
+    rows = rows.where(F.col("before") < SAMPLE_WORDS).select("words", "stems", "label").toArrow()
     texts = [tuple(np.frombuffer(x, np.uint64) for x in pair) for pair in zip(rows["words"].to_pylist(), rows["stems"].to_pylist())]
     return texts, rows["label"].to_numpy().astype(float)
 
@@ -266,8 +290,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns doc_id, score (0 to 1, higher: label 1 is likelier; the language's threshold is at
     0.3) and language (as told from the text; null if it cannot be). Only the text decides a
     score. A null or empty text scores like one of unknown words. The network is trained on at
-    most ``SAMPLE`` documents of each label, of up to ``LONGEST`` words; thresholds use all
-    labelled documents. Labels other than 0 and 1 are ignored; of several labels for one id
+    most ``SAMPLE`` documents of each label, of any length; thresholds use all labelled
+    documents. Labels other than 0 and 1 are ignored; of several labels for one id
     the largest counts. Repeated documents are scored row by row. Other columns are ignored.
     """
     _, thresholds, scored = _fit(docs, labels)

@@ -202,3 +202,14 @@ def test_classifiers_on_held_out_rows(spark, scores):
     assert len(got) == 602 and all(0 <= s <= 1 for s in got.values())
     assert np.mean([(got[i] >= cut) == (i % 4 == 0) for i in range(400, 600)]) > 0.95
     assert scores(docs, labels.limit(0)).count() == 602
+
+
+def test_toxicity_learns_from_long_documents(spark):
+    rng = np.random.default_rng(9)
+    texts = []
+    for i in range(160):
+        own = "".join(chr(97 + int(k) % 26) + chr(97 + int(k) // 26) + " " for k in rng.integers(0, 600, 1200)).split()
+        texts.append(" ".join([*own, "nasty", *own[:50]] if i % 2 else own))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, label int")
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(documents(spark, texts), labels).collect()}
+    assert np.mean([(got[i] >= toxicity.AT_THRESHOLD) == i % 2 for i in range(100, 160)]) > 0.95
