@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.llm import (
-    decontaminate, html_text, jaccard_join, line_dedup, mixing, quality, sharding, token_files, topk_search, toxicity,
+    decontaminate, html_text, jaccard_join, line_dedup, mixing, quality, sharding, token_files, topk_search, toxicity, whitening,
 )
 
 SHARDS = 24
@@ -96,3 +96,9 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mixture that favours small sources."""
     docs = table(spark, folder, "documents")
     return mixing.mix(docs, mixing.tempered_weights(docs)).select("doc_id", "source", "slot", "place")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four strongest components. A deviation beyond 64 bits is null."""
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
