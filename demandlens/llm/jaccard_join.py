@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.components import components
-from demandlens.llm.store import grouped_rows, keep, partitions, small_batches
+from demandlens.llm.store import apart, grouped_rows, keep, partitions, small_batches
 from demandlens.llm.words import NOT_SPACE, mix, slices, word_hashes
 
 TILE = 2048  # documents that one tile should hold
@@ -318,6 +318,10 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     The smallest doc_id stays. Of repeated rows one stays. Documents without words have no
     class and all stay.
     """
+    return apart(docs, ["doc_id", "text"], lambda rows: _representatives(rows, words, percent))
+
+
+def _representatives(docs: DataFrame, words: int, percent: int) -> DataFrame:
     classes = similarity_classes(docs, words, percent)
     gone = classes.where("NOT first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     again = classes.where("first AND n_shingles > 0").groupBy("doc_id", "text_key").count().where("count > 1")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.store import grouped_rows, keep, partitions, small_batches
+from demandlens.llm.store import apart, grouped_rows, keep, partitions, small_batches
 from demandlens.llm.words import NOT_NEWLINE, NOT_SPACE, hash_runs, row_numbers, slices, split, text_buffer
 
 LEAST_WORDS = 10
@@ -106,10 +106,15 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     Documents without id or text stay as they are. Rows of the same id and text are one
     document, and are changed alike. A document may lose all its text; no row is dropped.
     """
+    return apart(docs, ["doc_id", "text", "n_removed"], lambda rows: _deleted(rows, least_words))
+
+
+def _deleted(docs: DataFrame, least_words: int) -> DataFrame:
     gone = keep(repeated_lines(docs, least_words), "repeated_lines").withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
     found = docs.join(gone, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    # As the element of an array, the lines are split once and not for each line that stays.
     left = F.expr(
-        "array_join(transform(array_except(sequence(0, size(split(text, '\\n')) - 1), gone), i -> split(text, '\\n')[i]), '\\n')"
+        "transform(array(split(text, '\\n')), lines -> array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]), '\\n'))[0]"
     )
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)
     return found.select(

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.llm.store import apart
 from demandlens.session import scratch_path
 
 PERIOD = 1_000_000
@@ -110,6 +111,10 @@ def mix(docs: DataFrame, weights: DataFrame, block_rows: int = 16, period: int =
     interchangeable. The schedule is written every ``period`` slots, which bounds the
     driver's memory and changes nothing in the result.
     """
+    return apart(docs, ["doc_id", "text", "source", "slot", "place"], lambda rows: _placed(rows, weights, block_rows, period))
+
+
+def _placed(docs: DataFrame, weights: DataFrame, block_rows: int, period: int) -> DataFrame:
     spark = docs.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     present = docs.groupBy("source").agg(F.count("*").alias("rows"))
@@ -143,4 +148,6 @@ def mix(docs: DataFrame, weights: DataFrame, block_rows: int = 16, period: int =
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame, block_rows: int = 16) -> DataFrame:
     """``docs`` with its own columns, sorted into the order of the mixture."""
-    return mix(docs, weights, block_rows).orderBy("slot", "place").select(*docs.columns)
+    own = {c: f"_own_{c}" for c in ("slot", "place") if c in docs.columns}
+    placed = mix(docs.withColumnsRenamed(own), weights, block_rows).orderBy("slot", "place").drop("slot", "place")
+    return placed.withColumnsRenamed({new: c for c, new in own.items()}).select(*docs.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,15 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def apart(docs: DataFrame, known: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` done on ``docs``, whose other columns than ``known`` cannot clash with its own.
+
+    They have other names meanwhile, whatever they are called.
+    """
+    others = {c: f"_c{i}" for i, c in enumerate(docs.columns) if c not in known}
+    return work(docs.withColumnsRenamed(others)).withColumnsRenamed({new: c for c, new in others.items()})
+
+
 def small_batches(spark: SparkSession, rows: int = 1000) -> SparkSession:
     """Send long texts to Python in batches of few rows, which bounds a worker's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
