@@ -47,6 +47,8 @@ INLINE_TAGS = frozenset(
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th".split())
 CLOSED_BY_BLOCKS = frozenset(["p"])
 CLOSED_BY_SAME = frozenset("li dt dd td th tr option".split())
+COMMENT_NAMES = frozenset("comment comments disqus respond reply replies".split())  # always left out
+STATES = frozenset("has no not with without is hide show".split())  # begin names that tell what a page has or lacks
 TRUSTED = frozenset(["html", "body", "article", "main"])  # never skipped for their names
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
@@ -55,20 +57,35 @@ _WORD = re.compile(r"[a-z]+")
 _DIGITS = re.compile(r"\d+")
 
 
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's step in a path, and whether its text is skipped."""
+def _element(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
+    """The element's step in a path, and whether its text is skipped.
+
+    0: no; 1: for its names, unless it holds most of the page; 2: always. An article's header
+    has its headline and stays.
+    """
+    by_tag = 2 * (tag in SKIPPED_TAGS and not (in_article and tag == "header"))
     if not attributes or attributes.isspace():
-        return tag, tag in SKIPPED_TAGS
+        return tag, by_tag
     names = {k.lower(): (a or b or c).lower() for k, a, b, c in _NAME.findall(attributes)}
     step = ".".join([tag, *sorted(_DIGITS.sub("0", names.get("class", "")).split())])
-    marked = tag not in TRUSTED and any(w in SKIPPED_NAMES for name in names.values() for w in _WORD.findall(name))
-    return step, tag in SKIPPED_TAGS or marked
+    words = [_WORD.findall(name) for value in names.values() for name in value.split()]
+    marks = {w for name in words if name and name[0] not in STATES for w in name} & SKIPPED_NAMES
+    if in_article:
+        marks.discard("header")
+    by_name = 0 if tag in TRUSTED or not marks else 2 if marks & COMMENT_NAMES else 1
+    return step, max(by_tag, by_name)
+
 
+def blocks(page: str, kept: frozenset[int] = frozenset()) -> list[tuple[tuple[str, ...], str, int]]:
+    """The page's blocks of text as (path of the container, text, characters in links).
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """The page's blocks of text as (path of the container, text, characters in links)."""
+    An element whose names mark it as no part of the article is kept all the same if it holds
+    most of the page's text outside links. ``kept`` has the places of such elements.
+    """
     out: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, step, skipped
+    stack: list[tuple[str, str, int]] = []  # tag, step, skipped
+    hidden: defaultdict[int, int] = defaultdict(int)  # characters in elements skipped for their names
+    always, articles, marked = 0, 0, 0
     text: list[str] = []
     linked, skipped, links, at = 0, 0, 0, 0
 
@@ -83,9 +100,11 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         linked = 0
 
     def pop(depth: int):
-        nonlocal skipped, links
+        nonlocal skipped, always, articles, links
         for tag, _, skip in stack[depth:]:
-            skipped -= skip
+            skipped -= skip > 0
+            always -= skip == 2
+            articles -= tag == "article"
             links -= tag == "a"
         del stack[depth:]
 
@@ -103,6 +122,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             text.append(page[at:end])
             if links:
                 linked += end - at
+        elif end > at and not always and not links:
+            hidden[marked] += len(page[at:end].strip())
 
     while found := _TOKEN.search(page, at):
         add(found.start())
@@ -133,13 +154,21 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        step, skip = _element(tag, found[3])
+        step, skip = _element(tag, found[3], articles > 0)
+        if skip == 1 and found.start() in kept:
+            skip = 0
+        if skip == 1 and not skipped:
+            marked = found.start()
         stack.append((tag, step, skip))
-        skipped += skip
+        skipped += skip > 0
+        always += skip == 2
+        articles += tag == "article"
         links += tag == "a"
     add(len(page))
     flush()
-    return out
+    most = max(hidden, key=lambda k: hidden[k], default=0)
+    others = sum(max(0, len(t) - links) for _, t, links in out) + sum(hidden.values()) - hidden[most]
+    return blocks(page, kept | {most}) if hidden[most] > others else out
 
 
 def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...] | None:

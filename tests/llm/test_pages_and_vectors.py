@@ -1,8 +1,9 @@
 """Page extraction and vector search on rows made up for the tests."""
 
 import numpy as np
+import pytest
 
-from demandlens.llm.html_text import extract_text
+from demandlens.llm.html_text import extract_text, main_text
 from demandlens.llm.topk_search import nearest
 
 
@@ -29,6 +30,18 @@ def test_text_beside_a_nested_body_is_kept(spark):
     assert got[9][:2] == ["Headline 9", "Lead of story 9."]
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "no-comments", "search-engine-news", "widget page"])
+def test_names_do_not_hide_whole_articles(name):
+    story = "<header><h1>Headline</h1></header>" + "".join(f"<p>Sentence {k} of the article.</p>" for k in range(9))
+    page = f"<body><div class='{name}'><article>{story}</article><div class='sidebar'><p>Beside</p></div><div id='comments'><p>So true</p></div></div></body>"
+    assert main_text(page, None).split("\n") == ["Headline", *(f"Sentence {k} of the article." for k in range(9))]
+
+
+def test_comments_stay_out_however_long():
+    page = "<article><p>A short story.</p></article><div class='comments'>" + "<p>I have a lot to say.</p>" * 50 + "</div>"
+    assert main_text(page, None) == "A short story."
+
+
 def test_nearest_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [[float(np.float32(x)) for x in rng.normal(size=12)] for _ in range(300)]
