@@ -91,8 +91,9 @@ def find(hashes: np.ndarray, rows: np.ndarray, tests: TestSuffixes) -> tuple[np.
     suffix_array, suffixes = at[order], suffixes[order]
     for n, keys in tests.keys.items():
         low = np.searchsorted(suffixes, keys, "left")
-        after = np.char.add(keys, b"\xff" * (4 * (depth - n) or 1)) if n < depth else keys
-        high = np.searchsorted(suffixes, after, "right")
+        after = keys.view(">u4").reshape(-1, n).astype(np.int64)
+        after[:, -1] += 1
+        high = np.searchsorted(suffixes, as_keys(after), "left")
         count = high - low
         which = np.repeat(np.arange(len(keys)), count)
         place = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
