@@ -75,7 +75,8 @@ class WordEncoder:
                 plain.add(stem)
             else:
                 text = stem.decode()
-                if not (text and text[-1].isalpha()):
+                # Some letters end in a mark once normalised, which takes the signs that follow.
+                if not (text and unicodedata.normalize("NFC", text[-1].lower())[-1].isalpha()):
                     stem = word
                 if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
                     plain.add(stem)
