@@ -29,12 +29,15 @@ def _dummies(quarters: bool, months: bool) -> list:
 
 
 def design_matrix(
-    imputed: DataFrame, panels: DataFrame, mode: str = "pct", max_lag: int = 3, seasonality: bool = True
+    imputed: DataFrame, panels: DataFrame, mode: str = "pct", max_lag: int = 3, seasonality: bool = True,
+    chosen: DataFrame | None = None,
 ) -> DataFrame:
     """Features, their lags, the target's lags and seasonal dummies per market and target.
 
     ``imputed`` is the median-filled feature panel of ``mode``. Rows are the feature
     dates where the label and every column are non-null. Lags count feature-grid rows.
+    ``chosen`` (market_id, series) leaves only those series and their lags as columns; the
+    rows are the same with any choice.
     """
     w = Window.partitionBy("market_id", "series").orderBy("date")
     lagged = imputed.select(
@@ -44,7 +47,7 @@ def design_matrix(
         F.struct(F.concat(F.col("series"), F.lit(f"_lag{k}")).alias("name"), F.col(f"_l{k}").alias("value"))
         for k in range(1, max_lag + 1)
     ]
-    feats = lagged.select("market_id", "date", F.inline(F.array(*cols)))
+    feats = lagged.select("market_id", "series", "date", F.inline(F.array(*cols)))
     n_names = imputed.groupBy("market_id").agg((F.count_distinct("series") * (max_lag + 1)).alias("expected"))
     complete = (
         feats.groupBy("market_id", "date")
@@ -76,6 +79,8 @@ def design_matrix(
         .join(complete, ["market_id", "date"], "left_semi")
     )
     tkept = tpart.join(tok, ["market_id", "target", "date"], "left_semi")
+    if chosen is not None:
+        feats = feats.join(chosen, ["market_id", "series"], "left_semi")
     fkept = feats.join(tok, ["market_id", "date"]).select("market_id", "target", "date", "name", "value")
     return fkept.unionByName(tkept).select("market_id", "target", "date", "name", "value")
 
@@ -84,6 +89,11 @@ def design_dates(design: DataFrame) -> DataFrame:
     return design.filter(F.col("name") == LABEL).select("market_id", "target", "date")
 
 
+def design_columns(design: DataFrame) -> DataFrame:
+    """The columns of each design, without the label, as (market_id, target, feature)."""
+    return design.filter(F.col("name") != LABEL).select("market_id", "target", F.col("name").alias("feature")).distinct()
+
+
 def holdout_split(design: DataFrame, test_size: int = 12) -> DataFrame:
     """The last ``test_size`` dates of each (market, target) are 'test', the rest 'train'.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.operators.backtest import regression_metrics
-from demandlens.operators.design import LABEL, expanding_folds
-from demandlens.operators.models import DEFAULT_PARAMS, FAMILIES, fit_chosen, fit_model, predict, predictions, save_store
+from demandlens.operators.design import LABEL, design_columns, expanding_folds, holdout_split
+from demandlens.operators.models import (
+    DEFAULT_PARAMS, FAMILIES, fit_chosen, fit_groups, fit_model, predict, predictions, save_store, with_split,
+)
 from demandlens.session import materialize, spread
 
 FAMILY_ORDER = {f: i for i, f in enumerate(FAMILIES)}
@@ -223,3 +226,18 @@ def prediction_calendar(preds: DataFrame, start: str | None = None) -> DataFrame
     return cal.join(p, ["market_id", "target", "model", "date"], "left").select(
         "market_id", "target", "model", "date", "split", "prediction"
     )
+
+
+def compare_designs(designs: dict[str, DataFrame], families: tuple[str, ...] = ("ols", "elastic_net")) -> DataFrame:
+    """Holdout error of linear models on several designs with the same rows, by the design's name.
+
+    Returns market_id, target, features (the name), model, n_columns, n, rmse, mae and r2.
+    """
+    found = []
+    for name, design in designs.items():
+        rows = with_split(design, holdout_split(design))
+        preds = predictions(save_store(fit_groups(rows, [(f, f, {}) for f in families], True, False))).filter(F.col("role") == "test")
+        columns = design_columns(design).groupBy("market_id", "target").agg(F.count("*").alias("n_columns"))
+        errors = regression_metrics(preds, ["market_id", "target", "model"], "label", "prediction").join(columns, ["market_id", "target"])
+        found.append(errors.select("market_id", "target", F.lit(name).alias("features"), "model", "n_columns", "n", "rmse", "mae", "r2"))
+    return reduce(DataFrame.unionByName, found)

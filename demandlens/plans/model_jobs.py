@@ -6,18 +6,22 @@ report is computed from the stored predictions, terms and tree nodes.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.operators import backtest as B
+from demandlens.operators import correlation as C
 from demandlens.operators import design as D
 from demandlens.operators import horizon as H
 from demandlens.operators import models as M
 from demandlens.operators import scenario as S
 from demandlens.operators import selection as V
 from demandlens.operators import transform as X
-from demandlens.operators.design import LABEL
 from demandlens.plans.inputs import Inputs
-from demandlens.session import materialize
+from demandlens.session import materialize, work_dir
+from demandlens.sources.report_set import write_reports
 
 MODE = "pct"
 TREE_MEMBERS = ["random_forest", "gbt", "sampled_gbt"]
@@ -90,12 +94,14 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     d, rows = _split_rows(i)
     store = M.save_store(M.fit_groups(rows, _fams(TREE_MEMBERS), standardize=False))
-    names = d.filter(F.col("name") != LABEL).select("market_id", "target", F.col("name").alias("feature")).distinct()
-    return M.feature_importance(store, names)
+    return M.feature_importance(store, D.design_columns(d))
 
 
 def _cv(i: Inputs) -> DataFrame:
-    d = _design(i)
+    return _validation(_design(i))
+
+
+def _validation(d: DataFrame) -> DataFrame:
     folds = D.expanding_folds(D.design_dates(d))
     rows = d.join(folds, ["market_id", "target", "date"])
     store = M.save_store(M.fit_groups(rows, _fams(list(M.FAMILIES)), standardize=True, keep_models=False, by_fold=True))
@@ -162,6 +168,37 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     return M.stored_items(linear.unionByName(trees))
 
 
+def shortlist_models(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout error of linear models on all indicators and on the shortlisted ones alone."""
+    i = Inputs(spark, root)
+    imputed = X.median_imputed_panel(i.panels, MODE)
+    short = C.feature_shortlist(C.target_correlations(i.panels, i.categories)).select("market_id", "series").distinct()
+    return V.compare_designs({
+        "all": _design(i), "shortlist": materialize(D.design_matrix(imputed, i.panels, MODE, chosen=short)),
+    })
+
+
+def report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the backtest, validation, importance and calendar reports as one set and list them."""
+    i = Inputs(spark, root)
+    backtest = materialize(B.backtest_rows(i.panels, i.names, B.linear_spec_terms(i.model_terms)))
+    design, rows = _split_rows(i)
+    members = M.save_store(M.fit_groups(rows, _fams(ENSEMBLE_MEMBERS), standardize=False))
+    scaled = M.save_store(M.fit_groups(rows, _fams(["ols", *TREE_MEMBERS]), standardize=True, keep_models=False))
+    found = M.predictions(members)
+    path = f"{work_dir(spark)}/demandlens/reports/{hashlib.sha1(root.encode()).hexdigest()[:16]}"
+    return write_reports(spark, path, {
+        "backtest_rows": backtest,
+        "regression_metrics": B.regression_metrics(backtest, ["product"]),
+        "residual_histogram": B.residual_histogram(backtest, 30),
+        "residual_density": B.residual_density(backtest, 200),
+        "cv_summary": V.cv_summary(_validation(design)),
+        "feature_importance": M.feature_importance(members, D.design_columns(design)),
+        "prediction_calendar": V.prediction_calendar(M.predictions(scaled)),
+        "ensemble_metrics": V.ensemble_metrics(found, V.ensemble(found, ENSEMBLE_MEMBERS), ENSEMBLE_MEMBERS),
+    }).select("report", "n_rows")
+
+
 def _ols_terms(i: Inputs) -> tuple[DataFrame, DataFrame]:
     d, rows = _split_rows(i)
     return d, M.linear_terms(M.save_store(M.fit_groups(rows, _fams(["ols"]), standardize=True)))

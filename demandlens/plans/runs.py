@@ -27,8 +27,10 @@ from demandlens.operators import panels as P
 from demandlens.operators import profile as Pr
 from demandlens.operators import regression as R
 from demandlens.operators import selection as V
+from demandlens.operators import stored as St
 from demandlens.operators import transform as X
 from demandlens.operators.design import LABEL
+from demandlens.operators.scenario import elasticity, scenario_rows
 from demandlens.plans.inputs import Inputs
 from demandlens.session import work_dir
 from demandlens.sources.sinks import write_by_year, write_table
@@ -136,28 +138,36 @@ def _backtest_stages(run: Run, i: Inputs) -> None:
     run.stage("residual_density", lambda: B.residual_density(rows))
 
 
+def _validated(run: Run, panels: DataFrame, mode: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The design of one mode, its rows with their split, and the validation summary."""
+    design = run.stage(f"design_{mode}", lambda: D.design_matrix(X.median_imputed_panel(panels, mode), panels, mode))
+    rows = M.with_split(design, run.stage(f"holdout_{mode}", lambda: D.holdout_split(design)))
+    fold_rows = design.join(D.expanding_folds(D.design_dates(design)), ["market_id", "target", "date"])
+    fams = [(f, f, {}) for f in M.FAMILIES]
+    cv_store = run.stage(f"cv_predictions_{mode}", lambda: M.fit_groups(fold_rows, fams, True, False, True))
+    cvm = run.stage(f"cross_validate_{mode}", lambda: V.cv_metrics(M.predictions(cv_store)))
+    return design, rows, run.stage(f"cv_summary_{mode}", lambda: V.cv_summary(cvm))
+
+
+def _tuned(run: Run, rows: DataFrame, summary: DataFrame, grids: dict | None, ending: str = "") -> tuple[DataFrame, DataFrame]:
+    """The ensemble's member models, and each design's best family tuned."""
+    best = summary.filter("best").select("market_id", "target", F.col("model").alias("family"))
+    scores = run.stage(f"grid_scores{ending}", lambda: V.score_grid(rows, best, grids))
+    tuned = run.stage(f"tuned_models{ending}", lambda: V.fit_selected(rows, scores))
+    run.stage(f"grid_search{ending}", lambda: V.with_holdout(scores, tuned))
+    return run.stage(f"member_models{ending}", lambda: M.fit_groups(rows, [(m, m, {}) for m in ENSEMBLE_MEMBERS], False)), tuned
+
+
 def _training_stages(run: Run, panels: DataFrame, grids: dict | None) -> None:
     for mode in ("level", "pct"):
-        design = run.stage(f"design_{mode}", lambda m=mode: D.design_matrix(X.median_imputed_panel(panels, m), panels, m))
-        split = run.stage(f"holdout_{mode}", lambda d=design: D.holdout_split(d))
-        rows = M.with_split(design, split)
-        folds = D.expanding_folds(D.design_dates(design))
-        fold_rows = design.join(folds, ["market_id", "target", "date"])
-        fams = [(f, f, {}) for f in M.FAMILIES]
-        cv_store = run.stage(f"cv_predictions_{mode}", lambda r=fold_rows: M.fit_groups(r, fams, True, False, True))
-        cvm = run.stage(f"cross_validate_{mode}", lambda s=cv_store: V.cv_metrics(M.predictions(s)))
-        summary = run.stage(f"cv_summary_{mode}", lambda c=cvm: V.cv_summary(c))
-        store = run.stage(f"models_{mode}", lambda r=rows: M.fit_groups(r, fams, True, True))
+        design, rows, summary = _validated(run, panels, mode)
+        store = run.stage(f"models_{mode}", lambda r=rows: M.fit_groups(r, [(f, f, {}) for f in M.FAMILIES], True, True))
         columns = design.filter(F.col("name") != LABEL).select("market_id", "target", F.col("name").alias("feature")).distinct()
         run.stage(f"feature_importance_{mode}", lambda s=store, c=columns: M.feature_importance(s, c))
         run.stage(f"prediction_calendar_{mode}", lambda s=store: V.prediction_calendar(M.predictions(s)))
         if mode != "level":
             continue
-        best = summary.filter("best").select("market_id", "target", F.col("model").alias("family"))
-        scores = run.stage("grid_scores", lambda r=rows, b=best: V.score_grid(r, b, grids))
-        tuned = run.stage("tuned_models", lambda r=rows, s=scores: V.fit_selected(r, s))
-        run.stage("grid_search", lambda s=scores, t=tuned: V.with_holdout(s, t))
-        plain = run.stage("member_models", lambda r=rows: M.fit_groups(r, [(m, m, {}) for m in ENSEMBLE_MEMBERS], False))
+        plain, tuned = _tuned(run, rows, summary, grids)
         members = run.stage("ensemble_members", lambda p=plain, t=tuned: V.with_tuned(M.predictions(p), t))
         ens = run.stage("ensemble_forecast", lambda p=members: V.ensemble(p, ENSEMBLE_MEMBERS))
         run.stage("ensemble_metrics", lambda p=members, e=ens: V.ensemble_metrics(p, e, ENSEMBLE_MEMBERS))
@@ -190,6 +200,32 @@ def model_training_run(spark: SparkSession, root: str, run_id: str | None = None
     return run.report()
 
 
+def _stored_models(run: Run, i: Inputs, grids: dict | None) -> tuple[DataFrame, DataFrame]:
+    """The growth design, and the run's member models with each design's winner tuned.
+
+    What an earlier run over the same inputs stored is read back and not fitted again.
+    """
+    i.panels = run.stage("prepared_panels", lambda: i.panels, by_year=True)
+    design, rows, summary = _validated(run, i.panels, "pct")
+    return design, St.replace_models(*_tuned(run, rows, summary, grids, "_pct"))
+
+
+def what_if_run(spark: SparkSession, root: str, run_id: str | None = None, grids: dict | None = None) -> DataFrame:
+    """Every what-if scenario answered by each stored model of a run and by their mean."""
+    i = Inputs(spark, root)
+    design, models = _stored_models(Run(spark, "what_if", run_id or input_fingerprint(spark, root)), i, grids)
+    names = i.catalog.select(F.col("series_id").alias("series"), "series_name")
+    return St.answer_scenarios(scenario_rows(design, i.scenarios, names), models)
+
+
+def feature_impact(spark: SparkSession, root: str, run_id: str | None = None, grids: dict | None = None) -> DataFrame:
+    """How far each design column moves the prediction of every stored model and of their mean."""
+    run = Run(spark, "feature_impact", run_id or input_fingerprint(spark, root))
+    design, models = _stored_models(run, Inputs(spark, root), grids)
+    sweep = run.stage("model_sweeps_pct", lambda: St.sweep_models(design, models))
+    return St.feature_impact(sweep, elasticity(sweep, design))
+
+
 def wide_feature_export(spark: SparkSession, root: str) -> DataFrame:
     """The aligned panel as a wide table per market and mode, a column per series name.
 

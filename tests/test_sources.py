@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,3 +84,23 @@ def test_spread_keeps_one_shuffle_and_its_partition_count(spark):
     assert final.count("Exchange") == 1 and "REPARTITION_BY_NUM" in final
     want = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     assert out.rdd.getNumPartitions() == want
+
+
+def test_a_report_set_is_replaced_as_a_whole(spark, tmp_path):
+    from demandlens.sources.report_set import list_reports, load_report, write_reports
+
+    path = str(tmp_path / "reports")
+    assert list_reports(spark, path).count() == 0
+    one = {"errors": spark.range(3), "none": spark.range(0)}
+    listed = {r.report: r.n_rows for r in write_reports(spark, path, one).collect()}
+    assert listed == {"errors": 3, "none": 0}
+    broken = {"errors": spark.range(5), "late": spark.range(1).selectExpr("raise_error('stopped') AS x")}
+    with pytest.raises(Exception, match="stopped"):
+        write_reports(spark, path, broken)
+    assert load_report(spark, path, "errors").count() == 3
+    (tmp_path / "reports" / "manifests" / "2").mkdir()  # a run stopped while writing its manifest
+    assert load_report(spark, path, "errors").count() == 3
+    write_reports(spark, path, {"errors": spark.range(4)})
+    assert load_report(spark, path, "errors").count() == 4 and list_reports(spark, path).count() == 1
+    with pytest.raises(KeyError):
+        load_report(spark, path, "none")
