@@ -10,6 +10,7 @@ language is told from the text.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandlens.llm.store import keep, small_batches
+from demandlens.llm.store import apart, keep, small_batches
 from demandlens.llm.words import LETTERS, hash_runs, slices, split, text_buffer
 
 SAMPLE = 1500  # training documents of each label
@@ -197,10 +198,11 @@ def _function_words() -> tuple[np.ndarray, np.ndarray]:
 _FUNCTION, _VOTES = _function_words()
 
 
-def _training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list, np.ndarray]:
-    """Hashed words of at most ``SAMPLE`` whole documents of each label, and their labels.
+def _trained(docs: DataFrame, labels: DataFrame) -> TextNetwork:
+    """A network trained on at most ``SAMPLE`` whole documents of each label.
 
     Fewer if they hold over ``SAMPLE_WORDS`` words. The order is random, whatever their length.
+    One task trains it and sends only the network back.
     """
     order = F.xxhash64("doc_id")
     chosen = labels.where("label = 1").orderBy(order).limit(SAMPLE).union(labels.where("label = 0").orderBy(order).limit(SAMPLE))
@@ -218,9 +220,18 @@ def _training_texts(docs: DataFrame, labels: DataFrame) -> tuple[list, np.ndarra
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int"), order.alias("place"))
     before = F.expr("coalesce(sum(n) OVER (PARTITION BY label ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)")
     rows = found.mapInArrow(hashed, "words binary, stems binary, label int, place long, n long").withColumn("before", before)
-    rows = rows.where(F.col("before") < SAMPLE_WORDS).select("words", "stems", "label").toArrow()
-    texts = [tuple(np.frombuffer(x, np.uint64) for x in pair) for pair in zip(rows["words"].to_pylist(), rows["stems"].to_pylist())]
-    return texts, rows["label"].to_numpy().astype(float)
+    rows = rows.where(F.col("before") < SAMPLE_WORDS).select("label", "place", "words", "stems")
+
+    def fit(batches):
+        texts, own = [], []
+        for batch in batches:
+            pairs = zip(batch.column("words").to_pylist(), batch.column("stems").to_pylist())
+            texts += [tuple(np.frombuffer(x, np.uint64) for x in pair) for pair in pairs]
+            own += batch.column("label").to_pylist()
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(texts, np.array(own, float)))], pa.binary())], ["net"])
+
+    found = rows.repartition(1).sortWithinPartitions("label", "place").mapInArrow(fit, "net binary").collect()
+    return pickle.loads(found[0].net) if found else train([], np.zeros(0))
 
 
 def threshold(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
@@ -278,7 +289,7 @@ def _fit(docs: DataFrame, labels: DataFrame) -> tuple[TextNetwork, list[float],
     """The network, the thresholds, and (doc_id, _language, _logit) of all documents."""
     small_batches(docs.sparkSession)
     labels = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    net = train(*_training_texts(docs, labels))
+    net = _trained(docs, labels)
     all_logits = keep(_with_logits(docs.select("doc_id", "text"), net).drop("text"), "logits")
     known = all_logits.join(labels, "doc_id").select(F.col("_language").alias("language"), F.col("_logit").alias("logit"), "label")
     return net, _thresholds(known), all_logits
@@ -302,4 +313,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with all its columns, without the documents that score 0.3 or more."""
     net, thresholds, _ = _fit(docs, labels)
-    return _with_logits(docs, net).where(_score(thresholds) < AT_THRESHOLD).select(*docs.columns)
+    harmless = lambda rows: _with_logits(rows, net).where(_score(thresholds) < AT_THRESHOLD).select(*rows.columns)
+    return apart(docs, ["doc_id", "text"], harmless)

@@ -80,6 +80,18 @@ def test_contamination_matches_brute_force(spark, texts):
     assert decontaminate.contamination(documents(spark, texts), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_ids_of_signs_after_every_letter_match_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = [chr(c) for c in range(0x80, 0x20000) if chr(c).isalpha() and not 0x3400 <= c < 0xD7A4]
+    texts = [f"ab{c}. {c}, a{c}b!" for c in letters]
+    whole = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    encoder = token_files.WordEncoder(path)
+    wrong = [t for t, ids, want in zip(texts, encoder.encode(texts), whole) if np.frombuffer(ids, encoder.dtype).tolist() != want.ids]
+    assert not wrong
+
+
 def test_token_files_round_trip(spark, texts):
     from tokenizers import Tokenizer
 
@@ -213,3 +225,37 @@ def test_toxicity_learns_from_long_documents(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, label int")
     got = {r.doc_id: r.score for r in toxicity.toxicity_scores(documents(spark, texts), labels).collect()}
     assert np.mean([(got[i] >= toxicity.AT_THRESHOLD) == i % 2 for i in range(100, 160)]) > 0.95
+
+
+@pytest.mark.parametrize("change", [
+    lambda docs: jaccard_join.without_near_copies(docs),
+    lambda docs: line_dedup.without_repeated_lines(docs).drop("n_removed"),
+    lambda docs: mixing.in_mixed_order(docs, mixing.tempered_weights(docs)),
+    lambda docs: toxicity.without_toxic(docs, docs.selectExpr("doc_id", "0 AS label")),
+])
+def test_other_columns_pass_through_whatever_their_names(spark, change):
+    rng = np.random.default_rng(12)
+    docs = documents(spark, [" ".join(words(rng, 30)) for _ in range(40)] + [None, ""])
+    names = "_id _key gone _hash _bucket _own _s _b _n _before _slots slot place _language _logit _c0 label component class size name".split()
+    rows = docs.select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names if n not in docs.columns))
+    got = change(rows)
+    assert got.columns == rows.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()))
+    assert change(rows.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_are_found_only_where_they_are(spark):
+    rng = np.random.default_rng(13)
+    known = [f"w{i}" for i in range(1, 1500)]
+    items = [" ".join(known)] + [" ".join(rng.choice(known, rng.integers(1, 10))) for _ in range(200)]
+    texts = [" ".join(rng.choice(known, 40)) for _ in range(60)]
+    texts = [f"{t} {items[1 + i]}" if i % 3 == 0 else t for i, t in enumerate(texts)]
+    bench = spark.createDataFrame([(str(i), t) for i, t in enumerate(items)], "item_id string, text string")
+    got = {r.doc_id: r.n_hit for r in decontaminate.contamination(documents(spark, texts), bench).collect()}
+    for i, text in enumerate(texts):
+        own, hit = text.split(), set()
+        for item in map(str.split, items):
+            n = min(10, len(item))
+            windows = {tuple(item[k : k + n]) for k in range(len(item) - n + 1)}
+            hit |= {k + j for k in range(len(own) - n + 1) if tuple(own[k : k + n]) in windows for j in range(n)}
+        assert got[i] == len(hit)
