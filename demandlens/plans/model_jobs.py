@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from demandlens.operators import backtest as B
 from demandlens.operators import correlation as C
 from demandlens.operators import design as D
+from demandlens.operators import gaps as G
 from demandlens.operators import horizon as H
 from demandlens.operators import models as M
+from demandlens.operators import pooled as P
 from demandlens.operators import scenario as S
 from demandlens.operators import selection as V
 from demandlens.operators import transform as X
@@ -168,6 +170,40 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     return M.stored_items(linear.unionByName(trees))
 
 
+def _release_months(i: Inputs) -> DataFrame:
+    return materialize(G.release_months(i.demand, i.target_defs, i.targets, i.panels))
+
+
+def gap_free_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Every month's demand per market and target, estimated where releases are missing or incomplete."""
+    i = Inputs(spark, root)
+    months = _release_months(i)
+    return M.save_table(G.fill_gaps(months, M.save_store(G.fit_gaps(months, i.panels))), "gap_free_demand")
+
+
+def _pooled(i: Inputs) -> DataFrame:
+    _, rows = _split_rows(i)
+    names = i.catalog.select(F.col("series_id").alias("series"), "series_name")
+    return materialize(P.pooled_rows(rows, names, _release_months(i)))
+
+
+def pooled_linear_models(spark: SparkSession, root: str) -> DataFrame:
+    """One linear model per target on all markets' history; models and scores are stored."""
+    rows = _pooled(Inputs(spark, root))
+    medians = P.column_medians(rows)
+    train = rows.filter(F.col("role") == "train").withColumn("stretch", F.lit(0))
+    terms = M.save_table(P.fit_pooled(P.products(train, medians), medians), "pooled_models")
+    M.save_table(P.score_pooled(rows, terms, medians), "pooled_scores")
+    return terms
+
+
+def pooled_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """The best penalty per target for linear models over all markets, by expanding folds in time."""
+    rows = _pooled(Inputs(spark, root))
+    errors = P.tune_pooled(rows, P.column_medians(rows), V.DEFAULT_GRIDS["elastic_net"])
+    return P.tuning_summary(M.save_table(errors, "pooled_errors"))
+
+
 def shortlist_models(spark: SparkSession, root: str) -> DataFrame:
     """Holdout error of linear models on all indicators and on the shortlisted ones alone."""
     i = Inputs(spark, root)
