@@ -20,8 +20,8 @@ from demandlens.operators.targets import fits_broadcast
 INTERCEPT_NAME = "(blank)"
 
 
-def linear_spec_terms(model_terms: DataFrame) -> DataFrame:
-    """Normalize coefficient rows into (product, kind, variable, coef, scale, lag).
+def linear_spec_terms(model_terms: DataFrame, with_category: bool = False) -> DataFrame:
+    """Normalize coefficient rows into (product, kind, variable, coef, scale, lag[, category]).
 
     The intercept is the first intercept-like row by position; rows whose variable is
     an integer 1..12 are month terms (scale 1, lag 0); other rows are variable terms
@@ -55,6 +55,7 @@ def linear_spec_terms(model_terms: DataFrame) -> DataFrame:
         "coef",
         F.when(is_var & (F.col("scaling") != 0), F.col("scaling")).otherwise(F.lit(1.0)).alias("scale"),
         F.when(is_var, F.col("lag")).otherwise(F.lit(0)).cast("int").alias("lag"),
+        *(["category"] if with_category else []),
     )
 
 
@@ -73,15 +74,9 @@ def named_levels(panels: DataFrame, names: DataFrame) -> DataFrame:
     return f.unionByName(t)
 
 
-def backtest_rows(panels: DataFrame, names: DataFrame, terms: DataFrame) -> DataFrame:
-    """Actuals, predictions and residuals per market, product and usable date.
-
-    Dates are those on both the feature and target grids. With L the largest lag of any
-    term, a date is usable when it has L earlier dates and no series of the market has a
-    null level on it or on its L predecessors.
-    """
-    levels = named_levels(panels, names)
-    both = (
+def _shared_dates(levels: DataFrame) -> DataFrame:
+    """Dates on both the feature and target grids, with the number of null levels."""
+    return (
         levels.groupBy("market_id", "date")
         .agg(
             F.max((F.col("role") == FEATURE).cast("int")).alias("_f"),
@@ -90,6 +85,17 @@ def backtest_rows(panels: DataFrame, names: DataFrame, terms: DataFrame) -> Data
         )
         .filter((F.col("_f") == 1) & (F.col("_t") == 1))
     )
+
+
+def backtest_rows(panels: DataFrame, names: DataFrame, terms: DataFrame) -> DataFrame:
+    """Actuals, predictions and residuals per market, product and usable date.
+
+    Dates are those on both the feature and target grids. With L the largest lag of any
+    term, a date is usable when it has L earlier dates and no series of the market has a
+    null level on it or on its L predecessors.
+    """
+    levels = named_levels(panels, names)
+    both = _shared_dates(levels)
     # The coefficient table is user-authored; it is broadcast only after its size is checked.
     hint = F.broadcast if fits_broadcast(terms) else (lambda d: d)
     # One number from the fixed-size term table; window frame bounds must be literals.
@@ -144,6 +150,40 @@ def backtest_rows(panels: DataFrame, names: DataFrame, terms: DataFrame) -> Data
     )
 
 
+def prediction_breakdown(panels: DataFrame, names: DataFrame, terms: DataFrame) -> DataFrame:
+    """What each category of ``terms`` adds to a product's prediction, and how that changed in a year.
+
+    Returns market_id, product, date, category, contribution and change (null without a value
+    twelve months earlier). A date counts once every variable the market has is known, ``lag``
+    rows earlier; gaps in other series do not matter. ``terms`` come with their category.
+    """
+    levels = named_levels(panels, names)
+    place = F.row_number().over(Window.partitionBy("market_id").orderBy("date"))
+    dates = _shared_dates(levels).select("market_id", "date", place.alias("pos"))
+    hint = F.broadcast if fits_broadcast(terms) else (lambda d: d)
+    keys = ["market_id", "product"]
+    variables = terms.filter(F.col("kind") == "variable").withColumnRenamed("variable", "name")
+    own = levels.filter(F.col("name").isNotNull()).join(dates, ["market_id", "date"]).join(hint(variables), "name")
+    needed = own.select(*keys, "role", "series", "name").distinct().groupBy(*keys).agg(F.count("*").alias("needed"))
+    parts = own.select(*keys, (F.col("pos") + F.col("lag")).alias("pos"), "category", (F.col("coef") * F.col("level") / F.col("scale")).alias("part"))
+    known = parts.groupBy(*keys, "pos").agg(F.count("part").alias("known"))
+    products = terms.select(F.collect_set("product")).scalar()
+    every = dates.withColumn("products", products).select("market_id", "date", "pos", F.explode("products").alias("product"))
+    rows = every.join(needed, keys, "left").join(known, [*keys, "pos"], "left")
+    rows = rows.filter(F.coalesce("known", F.lit(0)) == F.coalesce("needed", F.lit(0))).select(*keys, "date", "pos")
+    fixed = terms.filter((F.col("kind") == "intercept") | (F.col("kind") == "month")).select(
+        "product", "category", F.when(F.col("kind") == "month", F.col("variable").cast("int")).alias("month"), F.col("coef").alias("part")
+    )
+    always = rows.join(hint(fixed), "product").filter(F.col("month").isNull() | (F.col("month") == F.month("date")))
+    sums = parts.unionByName(always.select(*keys, "pos", "category", "part")).groupBy(*keys, "pos", "category").agg(F.sum("part").alias("part"))
+    found = rows.join(hint(terms.select("product", "category").distinct()), "product").join(sums, [*keys, "pos", "category"], "left")
+    found = found.select(*keys, "date", "category", F.coalesce("part", F.lit(0.0)).alias("contribution"))
+    before = found.select(*keys, F.add_months("date", 12).alias("date"), "category", F.col("contribution").alias("before"))
+    return found.join(before, [*keys, "date", "category"], "left").select(
+        *keys, "date", "category", "contribution", (F.col("contribution") - F.col("before")).alias("change")
+    )
+
+
 def unresolved_terms(terms: DataFrame, panels: DataFrame, names: DataFrame) -> DataFrame:
     """Per product, the number of variable terms whose name matches no series or target."""
     known = named_levels(panels, names).select("name").filter(F.col("name").isNotNull()).distinct()

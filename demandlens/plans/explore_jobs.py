@@ -9,6 +9,7 @@ from demandlens.operators import decompose as D
 from demandlens.operators import profile as P
 from demandlens.operators import regression as R
 from demandlens.operators import transform as X
+from demandlens.operators.models import save_table
 from demandlens.operators.panels import category_map as _category_map
 from demandlens.plans.inputs import Inputs
 
@@ -89,6 +90,13 @@ def _components(spark: SparkSession, root: str, k: int = 3):
     return i, z, D.principal_components(z, k)
 
 
+def common_factors(spark: SparkSession, root: str) -> DataFrame:
+    """The three factors that move all markets' indicators together; their monthly scores are stored."""
+    factors, scores = D.common_factors(X.standardize(X.median_imputed_panel(Inputs(spark, root).panels, "pct")))
+    save_table(scores, "factor_scores")
+    return factors
+
+
 def principal_components(spark: SparkSession, root: str) -> DataFrame:
     """Eigenvalue of every component and the unit loadings of the first three, per market."""
     return _components(spark, root)[2]

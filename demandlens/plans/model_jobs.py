@@ -174,11 +174,21 @@ def _release_months(i: Inputs) -> DataFrame:
     return materialize(G.release_months(i.demand, i.target_defs, i.targets, i.panels))
 
 
+def _filled(i: Inputs) -> DataFrame:
+    months = _release_months(i)
+    return M.save_table(G.fill_gaps(months, M.save_store(G.fit_gaps(months, i.panels))), "gap_free_demand")
+
+
 def gap_free_demand(spark: SparkSession, root: str) -> DataFrame:
     """Every month's demand per market and target, estimated where releases are missing or incomplete."""
+    return _filled(Inputs(spark, root))
+
+
+def regional_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Demand per region as one series of releases, estimates and forecasts."""
     i = Inputs(spark, root)
-    months = _release_months(i)
-    return M.save_table(G.fill_gaps(months, M.save_store(G.fit_gaps(months, i.panels))), "gap_free_demand")
+    ahead = H.forecasts(M.save_table(H.fit_horizons(_design(i, "level")), "forecasts"))
+    return M.save_table(G.regional_outlook(_filled(i), ahead, i.table("markets")), "regional_outlook")
 
 
 def _pooled(i: Inputs) -> DataFrame:
