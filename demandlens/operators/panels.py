@@ -225,13 +225,24 @@ def column_name() -> F.Column:
     return F.when(known, F.col("series_name")).otherwise(F.regexp_replace("series", r"\.[^.]*$", ""))
 
 
+def wide_names(panels: DataFrame, names: DataFrame) -> DataFrame:
+    """The column of each series in a wide table, as (series, name).
+
+    Where a market has several series of one name, each has its id added.
+    """
+    own = panels.select("market_id", "series").distinct().join(names, "series", "left").withColumn("name", column_name())
+    shared = F.count("*").over(Window.partitionBy("market_id", "name")) > 1
+    own = own.withColumn("shared", shared).groupBy("series", "name").agg(F.max("shared").alias("shared"))
+    return own.select("series", F.when(F.col("shared"), F.format_string("%s (%s)", "name", "series")).otherwise(F.col("name")).alias("name"))
+
+
 def wide_panel(panels: DataFrame, names: DataFrame, columns: list[str], mode: str) -> DataFrame:
     """A wide table, one row per (market, date) and a column per series display name.
 
     ``columns`` are the display names to lay out (passing them avoids a discovery pass
     and the pivot-value limit).
     """
-    long = select_mode(panels, mode).join(names, "series", "left").withColumn("name", column_name())
+    long = select_mode(panels, mode).join(wide_names(panels, names), "series")
     return (
         long.groupBy("market_id", "date")
         .pivot("name", columns)

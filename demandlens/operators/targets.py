@@ -61,7 +61,7 @@ def build_targets(demand: DataFrame, target_defs: DataFrame) -> DataFrame:
     codes = defs.select("series_code").distinct()
     wins = (
         latest_releases(demand)
-        .join(F.broadcast(codes), "series_code", "left_semi")
+        .join(codes, "series_code", "left_semi")
         .select("market_id", "series_code", "date", F.coalesce("value", F.lit(0.0)).alias("value"))
     )
     contrib = wins.join(defs, "series_code")

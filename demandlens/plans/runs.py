@@ -234,9 +234,6 @@ def wide_feature_export(spark: SparkSession, root: str) -> DataFrame:
     """
     i = Inputs(spark, root)
     names = i.names
-    present = (
-        i.panels.select("series").distinct().join(names, "series", "left")
-        .select(P.column_name().alias("n")).distinct().orderBy("n")
-    )
+    present = P.wide_names(i.panels, names).select("name").distinct().orderBy("name")
     columns = [r[0] for r in present.collect()]
     return P.wide_panel(i.panels, names, columns, "level").unionByName(P.wide_panel(i.panels, names, columns, "pct"))
