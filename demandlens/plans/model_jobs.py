@@ -18,6 +18,7 @@ from demandlens.operators import gaps as G
 from demandlens.operators import horizon as H
 from demandlens.operators import models as M
 from demandlens.operators import pooled as P
+from demandlens.operators import pooled_trees as T
 from demandlens.operators import scenario as S
 from demandlens.operators import selection as V
 from demandlens.operators import transform as X
@@ -214,6 +215,31 @@ def pooled_tuning(spark: SparkSession, root: str) -> DataFrame:
     return P.tuning_summary(M.save_table(errors, "pooled_errors"))
 
 
+def _pooled_trees(rows: DataFrame, medians: dict[str, dict[str, float]]) -> DataFrame:
+    scores, importance = T.fit_pooled_trees(rows, medians)
+    M.save_table(importance, "pooled_importance")
+    return M.save_table(scores, "pooled_tree_scores")
+
+
+def pooled_tree_models(spark: SparkSession, root: str) -> DataFrame:
+    """A forest and a boosted model per target on all markets' history; models, scores and importances are stored."""
+    rows = _pooled(Inputs(spark, root))
+    return _pooled_trees(rows, P.column_medians(rows)).select(
+        "market_id", "target", "model", "date", F.col("role").alias("split"), "label", "prediction"
+    )
+
+
+def pooled_or_own(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and target, the holdout error of models trained on all markets and on that market alone."""
+    rows = _pooled(Inputs(spark, root))
+    medians = P.column_medians(rows)
+    train = rows.filter(F.col("role") == "train").withColumn("stretch", F.lit(0))
+    terms = M.save_table(P.fit_pooled(P.products(train, medians), medians), "pooled_models")
+    pooled = P.score_pooled(rows, terms, medians).unionByName(_pooled_trees(rows, medians))
+    own = M.predictions(M.save_store(M.fit_groups(rows, _fams(T.MODELS), standardize=True))).drop("fold")
+    return T.compare_scopes(own, M.save_table(pooled, "pooled_scores"))
+
+
 def shortlist_models(spark: SparkSession, root: str) -> DataFrame:
     """Holdout error of linear models on all indicators and on the shortlisted ones alone."""
     i = Inputs(spark, root)
