@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.operators.ingest import MEAN_LABELS, attach_catalog
@@ -58,7 +58,7 @@ def _given_to_owners(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("market_id").isNotNull()).unionByName(missing)
 
 
-def monthly_cells(obs: DataFrame, by_owner: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+def monthly_cells(obs: DataFrame, by_owner: bool = False, by: tuple[str, ...] = (), passing: Column | None = None) -> DataFrame:
     """Aggregate observations to (market_id, series_id, date, value) with a duplicate check.
 
     With ``by_owner``, an observation without a market counts in each market that has others
@@ -67,7 +67,8 @@ def monthly_cells(obs: DataFrame, by_owner: bool = False, by: tuple[str, ...] =
 
     ``obs`` carries ``market_id, series_id, obs_ts, value, frequency``. A cell fed by two
     monthly or quarterly rows, or by both the averaged branch and another, fails the job
-    with the cell's key in the message.
+    with the cell's key in the message. ``passing`` marks the cells whose state is a passing
+    one, which a later delivery may put right: there such a cell is null instead.
     """
     branch = frequency_branch(F.col("frequency"))
     rows = obs.select(
@@ -110,13 +111,14 @@ def monthly_cells(obs: DataFrame, by_owner: bool = False, by: tuple[str, ...] =
         F.lit(", date="),
         F.col("date").cast("string"),
     )
-    checked = cells.filter(F.when(conflict, F.raise_error(message)).otherwise(F.lit(True)))
+    passing = F.lit(False) if passing is None else passing
+    checked = cells.filter(F.when(conflict & ~passing, F.raise_error(message)).otherwise(F.lit(True)))
     return checked.select(
         *by,
         "market_id",
         "series_id",
         "date",
-        F.when(F.col("n_single") == 1, F.col("single_value")).otherwise(F.try_divide("total", "n_values")).alias("value"),
+        F.when(conflict, None).when(F.col("n_single") == 1, F.col("single_value")).otherwise(F.try_divide("total", "n_values")).alias("value"),
     )
 
 

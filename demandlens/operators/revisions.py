@@ -51,10 +51,11 @@ def indicator_revisions(feed: DataFrame, start: str | None = DEFAULT_START) -> D
 
     A month's early value is computed from what had been delivered before the first day of
     the second month after it. A revision is a change by more than 1e-9 of the final value;
-    ``mean_revision`` is the mean absolute change in percent, unchanged months included.
+    ``mean_revision`` is the mean absolute change in percent, unchanged months included. A
+    month that two rows fed at the time, though only one does now, had no early value.
     """
     keys = ["market_id", "series_id"]
-    cells = monthly_cells(_versions(feed, start), by=("early",)).groupBy(*keys, "date").agg(
+    cells = monthly_cells(_versions(feed, start), by=("early",), passing=F.col("early")).groupBy(*keys, "date").agg(
         F.max(F.when(~F.col("early"), F.col("value"))).alias("final"),
         F.max(F.when(F.col("early"), F.col("value"))).alias("first"),
         F.bool_or(~F.col("early")).alias("current"),
