@@ -3,7 +3,8 @@
 Every task builds suffix arrays over the words of its share of the corpus and looks up
 all suffixes of the benchmark items in them by binary search. The corpus is never
 shuffled; the benchmark, which is small, travels to the tasks in blocks of bounded
-size.
+size. Each item found this way is then compared with the document word by word, which gives
+their longest verbatim match and its place in both.
 
 A window is ``window`` consecutive words of an item. An item of fewer words, but not
 none, is one window. Words are runs of digits, ASCII letters and non-ASCII characters,
@@ -21,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.store import small_batches
-from demandlens.llm.words import ALNUM, row_numbers, slices, word_hashes
+from demandlens.llm.words import ALNUM, SequenceHashes, row_numbers, slices, word_hashes
 
 BLOCK_BYTES = 32 << 20
-RESULT = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, longest_match long, match_at long"
+RESULT = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, longest_match long, match_at long, match_item string, item_at long"
 
 
 class TestSuffixes:
@@ -32,7 +33,8 @@ class TestSuffixes:
 
     Attributes: ``words`` sorted hashes of all item words; ``keys[n]`` sorted windows of n
     words, each as the words' numbers (from 1) in big-endian bytes; ``owners[n]`` offsets
-    and item numbers for each of those windows; ``names`` the items' ids as strings.
+    and item numbers for each of those windows; ``names`` the items' ids as strings; ``texts``
+    the hashes of all words in their order, and ``rows`` where each item begins among them.
     """
 
     def __init__(self, ids: list[str | None], texts: list[str | None], window: int):
@@ -40,6 +42,7 @@ class TestSuffixes:
         self.window = window
         self.words = np.unique(hashes)
         self.names = ids
+        self.texts, self.rows = hashes, rows
         self.keys: dict[int, np.ndarray] = {}
         self.owners: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         numbers = np.searchsorted(self.words, hashes) + 1
@@ -101,55 +104,70 @@ def find(hashes: np.ndarray, rows: np.ndarray, tests: TestSuffixes) -> tuple[np.
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _items(rows: np.ndarray, length: np.ndarray, which: np.ndarray, tests: TestSuffixes) -> dict[int, set[str]]:
-    """Per row with hits, the ids of the items whose windows occur in it."""
-    found: dict[int, set[str]] = {}
+def _items(rows: np.ndarray, length: np.ndarray, which: np.ndarray, tests: TestSuffixes) -> dict[int, set[int]]:
+    """Per row with hits, the numbers of the items whose windows occur in it."""
+    found: dict[int, set[int]] = {}
     for n, (offsets, items) in tests.owners.items():
         own = length == n
         for row, w in np.unique(np.stack([rows[own], which[own]]), axis=1).T:
-            found.setdefault(int(row), set()).update(
-                tests.names[i] for i in items[offsets[w] : offsets[w + 1]] if tests.names[i] is not None
-            )
+            found.setdefault(int(row), set()).update(items[offsets[w] : offsets[w + 1]].tolist())
     return found
 
 
+def longest_match(words: np.ndarray, items: list[np.ndarray]) -> tuple[int, int, int, int]:
+    """The longest run of words that a text shares with one of ``items``, all given as hashes.
+
+    Returns its length, its place in the text, the item's number in the list and the place in
+    the item. Ties go to the first place in the text, then to the first item and place in it.
+    """
+    text = SequenceHashes(words)
+    # A number that is no word's hash, except by a chance of 2**-64, keeps the items apart.
+    apart = np.full(1, 0x5851F42D4C957F2D, np.uint64)
+    joined = SequenceHashes(np.concatenate([part for item in items for part in (item, apart)]))
+    # If they share a run, they share all shorter ones too.
+    least, most = 0, min(len(words), max(map(len, items)))
+    while least < most:
+        middle = (least + most + 1) // 2
+        if np.isin(text.runs(middle), joined.runs(middle)).any():
+            least = middle
+        else:
+            most = middle - 1
+    runs, own = text.runs(least), joined.runs(least)
+    at = int(np.isin(runs, own).argmax())
+    place = int((own == runs[at]).argmax())
+    begins = np.cumsum([0, *(len(item) + 1 for item in items)])
+    number = int(np.searchsorted(begins, place, "right")) - 1
+    return least, at, number, place - int(begins[number])
+
+
 def scan(texts: pa.Array, blocks: list[TestSuffixes]) -> pa.StructArray:
     """The result columns for a column of texts."""
     hashes, rows = word_hashes(texts, ALNUM)
     count = len(rows) - 1
     row_of = row_numbers(rows)
     depth = np.zeros(len(hashes) + 1, np.int64)
-    items: dict[int, set[str]] = {}
+    names: dict[int, set[str]] = {}
+    best: dict[int, tuple[int, int, str | None, int]] = {}
     for tests in blocks:
         at, length, which = find(hashes, rows, tests)
         np.add.at(depth, at, 1)
         np.add.at(depth, at + length, -1)
-        for row, names in _items(row_of[at], length, which, tests).items():
-            items.setdefault(row, set()).update(names)
-    hit = np.cumsum(depth[:-1]) > 0
-    n_hit = np.bincount(row_of[hit], minlength=count)
-    longest, where = np.zeros(count, np.int64), np.full(count, -1)
-    # Stretches of hit words, cut at document borders.
-    edge = np.zeros(len(hashes) + 1, bool)
-    edge[rows] = True
-    if len(hashes):
-        before = np.concatenate([[False], hit[:-1]])
-        after = np.concatenate([hit[1:], [False]])
-        begin = np.flatnonzero(hit & (~before | edge[:-1]))
-        end = np.flatnonzero(hit & (~after | edge[1:])) + 1
-        size, row = end - begin, row_of[begin]
-        order = np.lexsort((begin, -size, row))
-        first = order[np.unique(row[order], return_index=True)[1]]
-        longest[row[first]], where[row[first]] = size[first], begin[first] - rows[row[first]]
-    empty = hashlib.sha256(b"").hexdigest()
-    digests, n_items = [empty] * count, np.zeros(count, np.int64)
-    for row, names in items.items():
-        digests[row] = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
-        n_items[row] = len(names)
+        for row, own in _items(row_of[at], length, which, tests).items():
+            numbers = sorted(own)
+            names.setdefault(row, set()).update(tests.names[i] for i in numbers if tests.names[i] is not None)
+            n, place, i, inside = longest_match(
+                hashes[rows[row] : rows[row + 1]], [tests.texts[tests.rows[i] : tests.rows[i + 1]] for i in numbers]
+            )
+            if row not in best or (-n, place) < (-best[row][0], best[row][1]):
+                best[row] = n, place, tests.names[numbers[i]], inside
+    n_hit = np.bincount(row_of[np.cumsum(depth[:-1]) > 0], minlength=count)
+    own = [names.get(row, ()) for row in range(count)]
+    digests = [hashlib.sha256(",".join(sorted(x)).encode()).hexdigest() for x in own]
+    size, place, item, inside = zip(*(best.get(row, (0, None, None, None)) for row in range(count))) if count else ((),) * 4
     return pa.StructArray.from_arrays(
-        [pa.array(np.diff(rows)), pa.array(n_hit), pa.array(n_items), pa.array(digests, pa.string()), pa.array(n_hit > 0),
-         pa.array(longest), pa.array(where, mask=where < 0)],
-        ["n_words", "n_hit", "n_items", "items_sha256", "contaminated", "longest_match", "match_at"],
+        [pa.array(np.diff(rows)), pa.array(n_hit), pa.array([len(x) for x in own], pa.int64()), pa.array(digests, pa.string()),
+         pa.array(n_hit > 0), pa.array(size, pa.int64()), pa.array(place, pa.int64()), pa.array(item, pa.string()), pa.array(inside, pa.int64())],
+        ["n_words", "n_hit", "n_items", "items_sha256", "contaminated", "longest_match", "match_at", "match_item", "item_at"],
     )
 
 
@@ -189,8 +207,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     Returns doc_id; n_words; n_hit, the words inside any occurrence of a window; n_items,
     the distinct ids of items with occurring windows; items_sha256 over those ids, sorted
     as strings and joined by commas; contaminated (n_hit > 0); longest_match, the words of
-    the longest stretch of hit words; match_at, where it begins (first one on ties, null
-    without hits).
+    the longest run that the document shares with one of those items; match_at and item_at,
+    the words before it in the document and in the item match_item. On ties the first run in
+    the document and the first item count. Without hits the length is 0, the rest null.
 
     A null or empty text has no words and no hits. Repeated documents are scored row by
     row; other columns are ignored. Items without an id count for hits, not for n_items.

@@ -4,11 +4,11 @@ A score is the sum of partial scores over a few blocks of dimensions. Three pass
 find the best vectors of each query without ranking everything (a three-phase uniform
 threshold):
 
-1. Every task lists, for each block of dimensions, its vectors of highest partial score,
-   with their whole scores. The k-th best of all lists is a cutoff that the true k-th best
+1. Every task lists, for each block of dimensions, its vectors of highest partial score, and
+   adds up the whole scores of these alone. The k-th best of all lists is a cutoff that the true k-th best
    can only reach or exceed.
 2. The cutoff goes to all tasks. A vector that reaches it must reach the cutoff's even
-   share in some block, so the others are skipped.
+   share in some block. The partial scores of all others are never added up.
 3. The whole scores of what is left are computed and ranked.
 
 Queries are handled in blocks of bounded size against all vectors.
@@ -79,16 +79,17 @@ def _search(vectors: DataFrame, queries: list, k: int, parts: int) -> DataFrame:
                 own, x = whole_numbers(batch.column("embedding"), at.value.shape[1])
                 names = batch.column("vec_id").to_numpy(zero_copy_only=False)[own]
                 partial = [x[:, : at.value.shape[1]][:, c] @ at.value[:, c].T for c in cuts]
-                total = sum(partial)
                 for q in range(len(at.value)) if len(own) else ():
                     if cutoffs is None:
                         chosen = np.unique(np.concatenate([_best(p[:, q], names, k + 1) for p in partial]))
                     else:
                         share = cutoffs.value[q] / parts
                         chosen = np.flatnonzero(np.logical_or.reduce([p[:, q] >= share for p in partial]))
-                        chosen = chosen[total[chosen, q] >= cutoffs.value[q]]
                     if len(chosen):
-                        score = np.concatenate([held[q][0], total[chosen, q]])
+                        whole = sum(p[chosen, q] for p in partial)
+                        if cutoffs is not None:
+                            chosen, whole = chosen[whole >= cutoffs.value[q]], whole[whole >= cutoffs.value[q]]
+                        score = np.concatenate([held[q][0], whole])
                         name = np.concatenate([held[q][1], names[chosen]])
                         top = _best(score, name, k + 1)
                         held[q] = score[top], name[top]

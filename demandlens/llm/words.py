@@ -109,6 +109,19 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix(out)
 
 
+class SequenceHashes:
+    """Hashes of all runs of consecutive values of one sequence, for any length of run."""
+
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers(_BASE, len(values)), out=self.sums[1:])
+
+    def runs(self, n: int) -> np.ndarray:
+        """The hash of the ``n`` values from each place on that has so many."""
+        count = max(len(self.sums) - n, 0)
+        return (self.sums[n:] - self.sums[:count]) * _powers(_INVERSE, count)
+
+
 def word_hashes(column: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a string column, and the offsets of each row's words."""
     data, offsets = text_buffer(column)

@@ -259,3 +259,27 @@ def test_short_benchmark_items_are_found_only_where_they_are(spark):
             windows = {tuple(item[k : k + n]) for k in range(len(item) - n + 1)}
             hit |= {k + j for k in range(len(own) - n + 1) if tuple(own[k : k + n]) in windows for j in range(n)}
         assert got[i] == len(hit)
+
+
+def test_longest_matches_are_those_of_one_item(spark):
+    rng = np.random.default_rng(14)
+    items = [rng.choice(["a", "b", "c"], n).tolist() if n % 2 else words(rng, n) for n in (40, 25, 31, 15, 15, 4, 3)]
+    quoted = [items[3] + items[4], ["x", *items[0][5:30], "y", *items[1][:12]], items[2][3:20] + items[2], ["p", *items[5], "q"], ["very"] * 50]
+    quoted += [rng.choice(["a", "b", "c"], 60).tolist() for _ in range(10)]
+    bench = spark.createDataFrame([(None if i == 5 else f"i{i}", " ".join(t)) for i, t in enumerate(items)], "item_id string, text string")
+    texts = [" ".join(t) for t in quoted]
+    got = {r.doc_id: r for r in decontaminate.contamination(documents(spark, [*texts, None, ""]), bench, 8).collect()}
+    for d, own in enumerate(quoted):
+        best = (0, 0, 0, 0)
+        for i, item in enumerate(items):
+            n = min(8, len(item))
+            if not {tuple(item[k : k + n]) for k in range(len(item) - n + 1)} & {tuple(own[k : k + n]) for k in range(len(own) - n + 1)}:
+                continue
+            for a in range(len(own)):
+                for b in range(len(item)):
+                    n = next((k for k, (x, y) in enumerate(zip(own[a:], item[b:])) if x != y), min(len(own) - a, len(item) - b))
+                    best = min(best, (-n, a, i, b))
+        n, a, i, b = best
+        want = (-n, a, None if i == 5 else f"i{i}", b) if n else (0, None, None, None)
+        assert (got[d].longest_match, got[d].match_at, got[d].match_item, got[d].item_at) == want
+    assert got[0].longest_match == 15 and got[len(texts)].longest_match == 0
