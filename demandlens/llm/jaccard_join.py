@@ -215,12 +215,14 @@ def _neighbours(sets: DataFrame, percent: int) -> DataFrame:
     spark = sets.sparkSession
     marked = sets.where("mark IS NOT NULL")
     entries = marked.select(F.explode("keys").alias("tile"), "name", "size")
-    # In a tile sorted by size, a set with any partner of fitting size has one next to it.
-    near = f"""
-      min(name) OVER (PARTITION BY tile) <> max(name) OVER (PARTITION BY tile) AND (
-        100 * lag(size) OVER (PARTITION BY tile ORDER BY size) >= {percent} * size OR
-        {percent} * lead(size) OVER (PARTITION BY tile ORDER BY size) <= 100 * size)"""
-    shared = entries.withColumn("near", F.expr(near)).where("near").select("tile", "name")
+    # A tile is sorted by size and cut into bands wherever the next larger set is too large for a
+    # link: no pair links across a cut. A set with any partner of fitting size has one next to it.
+    by_size = "PARTITION BY tile ORDER BY size"
+    above = F.expr(f"coalesce({percent} * size <= 100 * lag(size) OVER ({by_size}), false)")
+    below = F.expr(f"coalesce({percent} * lead(size) OVER ({by_size}) <= 100 * size, false)")
+    several = F.expr("min(name) OVER (PARTITION BY tile) <> max(name) OVER (PARTITION BY tile)")
+    placed = entries.withColumns({"above": above, "below": below, "several": several}).withColumn("band", F.expr(f"count_if(NOT above) OVER ({by_size})"))
+    shared = placed.where("several AND (above OR below)").select(F.xxhash64("tile", "band").alias("tile"), "name")
 
     def run(batches):
         def linked(own):

@@ -261,6 +261,15 @@ def test_short_benchmark_items_are_found_only_where_they_are(spark):
         assert got[i] == len(hit)
 
 
+def test_tiles_hold_sets_of_similar_size(spark):
+    sizes = [100, 100, 90, 70, 60, 59, 20, 10]
+    rows = [(i, n, [1], jaccard_join.signature(np.arange(n, dtype=np.uint64) << np.uint64(20))) for i, n in enumerate(sizes)]
+    sets = spark.createDataFrame(rows, "name long, size long, keys array<long>, mark binary")
+    got = {frozenset((r.a, r.b)) for r in jaccard_join._neighbours(sets, 80).collect()}
+    whole = {frozenset(x) for x in ((0, 1), (0, 2), (1, 2), (3, 4), (3, 5), (4, 5))}
+    assert got <= whole and set().union(*got) == {0, 1, 2, 3, 4, 5}
+
+
 def test_longest_matches_are_those_of_one_item(spark):
     rng = np.random.default_rng(14)
     items = [rng.choice(["a", "b", "c"], n).tolist() if n % 2 else words(rng, n) for n in (40, 25, 31, 15, 15, 4, 3)]
