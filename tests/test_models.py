@@ -232,3 +232,35 @@ def test_stored_items_suffice_to_score_every_model(spark, store):
             trees = [t.set_index("node") for _, t in own[own.kind == "node"].groupby("tree")]
             got = [(np.mean if model == "random_forest" else np.sum)([leaf(t, row) for t in trees]) for row in z[-3:]]
         assert np.allclose(got, want)
+
+
+def _signal(seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(60, 8))
+    x[:, 1] = np.round(x[:, 1])
+    return x, x[:, 0] + x[:, 1] ** 2 + 0.1 * rng.normal(size=60)
+
+
+def test_trees_that_grow_together_equal_trees_grown_alone():
+    from demandlens.operators import learners as L
+
+    x, y = _signal()
+    rng = np.random.default_rng(1)
+    weights = np.array([np.bincount(rng.integers(0, 60, 60), minlength=60) for _ in range(5)], dtype=float)
+    labels = y + rng.normal(size=(5, 60))
+    together = L.grow_trees(L.Sorted.of(x, 5), labels, weights)
+    for tree, label, w in zip(together, labels, weights):
+        alone = L.grow_tree(x, label, w)
+        for part in ("feature", "threshold", "left", "right", "value", "gain", "size"):
+            assert np.array_equal(getattr(tree, part), getattr(alone, part))
+        assert np.allclose(tree.predict(x)[w > 0], label[w > 0])  # grown until every row has its own leaf
+
+
+@pytest.mark.parametrize("family", ["random_forest", "gbt"])
+def test_folds_fitted_together_equal_folds_fitted_alone(family):
+    from demandlens.operators import models as M
+
+    x, y = _signal()
+    train = np.array([np.arange(60) < stop for stop in (10, 30, 50)])
+    for model, rows in zip(M.fit_models(family, x, y, train, {"n_trees": 12}), train):
+        assert np.array_equal(model.predict(x), M.fit_model(family, x[rows], y[rows], {"n_trees": 12}).predict(x))
