@@ -408,3 +408,11 @@ def test_category_evolution_counts_defined_series(spark):
     categories = spark.createDataFrame([("x", "c"), ("y", "c"), ("z", "d")], "series string, category string")
     got = {tuple(r) for r in C.category_evolution(rolling, panel, categories).collect()}
     assert got == {(1, "t", "c", a, 2, 2, 0.0, -0.5, 0.5, "x"), (1, "t", "d", b, 1, 1, 0.2, 0.2, 0.2, "z")}
+
+
+def test_lags_are_laid_out_after_the_join(spark):
+    # Before the join, each value would be sorted and shipped once per lag.
+    rows = [(1, role, s, f"2020-{m:02d}-01", float(m), float(m)) for role, s in (("feature", "f"), ("target", "t")) for m in range(1, 5)]
+    panels = spark.createDataFrame(rows, "market_id long, role string, series string, date string, level double, pct double")
+    plan = C.cross_correlation(panels.withColumn("date", F.to_date("date")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan[plan.index("Generate posexplode"):]
