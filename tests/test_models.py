@@ -164,6 +164,11 @@ def test_shared_fits_give_every_candidate_its_own_predictions(family):
             assert np.array_equal(got, M.predict(M.fit_model(family, x, y, params), new))
 
 
+def test_boosted_candidates_of_one_depth_share_a_fit():
+    grids = V.DEFAULT_GRIDS
+    assert [len(V.shared_fits(f, grids[f])) for f in ("gbt", "sampled_gbt")] == [3, 6]
+
+
 def test_grid_search_selects_the_candidate_of_separate_fits(spark):
     rows, x, y = _design(spark)
     grid = {"n_trees": [2, 5], "max_depth": [None, 1], "min_split": [2], "min_leaf": [1, 4]}
