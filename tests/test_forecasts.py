@@ -48,6 +48,14 @@ def test_forecasts_follow_the_model_of_their_horizon_and_know_no_later_label(spa
     assert errors.loc[(1, 2), "rmse"] < errors.loc[(1, 2), "naive_rmse"]
 
 
+def test_a_design_is_sent_once_for_all_horizons(spark):
+    rows = [(1, "t", _month(i), c, float(i)) for i in range(30) for c in ("label", "lead")]
+    design = spark.createDataFrame(rows, "market_id long, target string, date date, name string, value double")
+    for models in (H.fit_horizons(design), H.backtest(design)):
+        plan = models._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_early_values_are_those_delivered_a_month_after_the_month(spark):
     day = dt.datetime
     deliveries = [
