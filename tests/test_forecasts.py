@@ -56,6 +56,17 @@ def test_a_design_is_sent_once_for_all_horizons(spark):
         assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_an_elastic_net_ends_at_the_same_minimum_from_any_start():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(30, 40))
+    x[:, 7] = x[:, 3]
+    y = x[:, 3] - 2 * x[:, 11] + rng.normal(size=30)
+    b0, w = elastic_net(x, y, 0.1, 0.5)
+    for start in (w, -w, rng.normal(size=40), np.zeros(40)):
+        other, v = elastic_net(x, y, 0.1, 0.5, start=start)
+        assert other == pytest.approx(b0) and np.allclose(v, w, atol=1e-8)
+
+
 def test_early_values_are_those_delivered_a_month_after_the_month(spark):
     day = dt.datetime
     deliveries = [
