@@ -416,3 +416,14 @@ def test_lags_are_laid_out_after_the_join(spark):
     panels = spark.createDataFrame(rows, "market_id long, role string, series string, date string, level double, pct double")
     plan = C.cross_correlation(panels.withColumn("date", F.to_date("date")))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Inner" in plan[plan.index("Generate posexplode"):]
+
+
+def test_deliveries_are_counted_in_small_shares_without_a_sort_of_the_files(spark):
+    feed = spark.createDataFrame(
+        [], "obs_id long, series_id string, market_id long, obs_ts timestamp_ntz, value double, frequency string, "
+        "dataset string, field string, loaded_at timestamp_ntz, remark string",
+    )
+    for counts in (ingest.cleaning_counts(feed), ingest.feed_quality_report(feed)):
+        steps = counts._jdf.queryExecution().executedPlan().toString().splitlines()
+        first = max(i for i, step in enumerate(steps) if "Exchange" in step)  # plans are printed from the end to the start
+        assert "REPARTITION_BY_NUM" in steps[first] and not any("Aggregate" in step for step in steps[first:])
