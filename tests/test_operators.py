@@ -427,3 +427,21 @@ def test_deliveries_are_counted_in_small_shares_without_a_sort_of_the_files(spar
         steps = counts._jdf.queryExecution().executedPlan().toString().splitlines()
         first = max(i for i, step in enumerate(steps) if "Exchange" in step)  # plans are printed from the end to the start
         assert "REPARTITION_BY_NUM" in steps[first] and not any("Aggregate" in step for step in steps[first:])
+
+
+def test_latest_design_rows_are_saved_and_not_searched_for_again(spark):
+    rows = [(1, "t", day, name, value) for day in months(3) for name, value in (("label", 1.0), ("x", float(day.month)))]
+    design = spark.createDataFrame(rows, "market_id long, target string, date date, name string, value double")
+    latest = S.latest_design_rows(design)
+    assert [tuple(r) for r in latest.collect()] == [(1, "t", months(3)[-1], "x", 3.0)]
+    assert "Join" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_are_handed_to_owners_without_reading_the_deliveries_again(spark, tmp_path):
+    day = dt.datetime(2020, 1, 31)
+    rows = [(1, "a", day, 2.0, "Daily"), (None, "a", day, 4.0, "Daily"), (None, "b", day, 5.0, "Daily")]
+    schema = "market_id long, series_id string, obs_ts timestamp_ntz, value double, frequency string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/deliveries")
+    cells = monthly.monthly_cells(spark.read.parquet(f"{tmp_path}/deliveries"), by_owner=True)
+    assert "FileScan" not in cells._jdf.queryExecution().executedPlan().toString()
+    assert {(r.market_id, r.series_id): r.value for r in cells.collect()} == {(1, "a"): 3.0, (None, "b"): 5.0}
